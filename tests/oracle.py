@@ -29,11 +29,15 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _missing(x) -> bool:
+    if x is None or x is pd.NaT or x is pd.NA:
+        return True
+    return isinstance(x, float) and math.isnan(x)
+
+
 def _same(a, b, rtol, atol) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT:
-        return False
+    if _missing(a) or _missing(b):
+        return _missing(a) and _missing(b)
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rtol, abs_tol=atol)
     if hasattr(a, "__len__") and hasattr(b, "__len__") and not isinstance(a, str):
