@@ -76,7 +76,9 @@ agg AS (
     max(terminal_voltage) - min(terminal_voltage) AS voltage_range,
     CASE WHEN count(*) FILTER (WHERE terminal_voltage IS NULL) = 0
               AND max(terminal_voltage) > min(terminal_voltage)
-         THEN avg(power(terminal_voltage - v_avg, 3)) / power(avg(power(terminal_voltage - v_avg, 2)), 1.5) END
+         THEN CASE WHEN count(*) = 2 THEN 0.0
+                   ELSE avg(power(terminal_voltage - v_avg, 3)) / power(avg(power(terminal_voltage - v_avg, 2)), 1.5)
+              END END
       AS voltage_skew,
     CASE WHEN count(*) FILTER (WHERE terminal_voltage IS NULL) = 0
               AND max(terminal_voltage) > min(terminal_voltage)
