@@ -137,14 +137,17 @@ def _attempt(values: DataFrame, probs, groups, accuracy, margin):
             lows.append(lo_v)
             highs.append(hi_v)
         keyed[tuple(r[g] for g in groups)] = (n, lows, highs, [p * (n - 1) for p in probs])
+    # One CASE maps a row's group to its position; bracket values are then
+    # read from literal arrays by that position.
+    order = list(keyed)
     key_col = F.struct(*[F.col(g) for g in groups])
+    idx = F.lit(None).cast("int")
+    for j, key in enumerate(order):
+        idx = F.when(key_col == F.struct(*[F.lit(x) for x in key]), F.lit(j + 1)).otherwise(idx)
+    staged = values.withColumn("_gi", idx)
 
     def lookup(pick):
-        expr = F.lit(None).cast("double")
-        for key, entry in keyed.items():
-            match = key_col == F.struct(*[F.lit(x) for x in key])
-            expr = F.when(match, F.lit(pick(entry)).cast("double")).otherwise(expr)
-        return expr
+        return F.element_at(F.array(*[F.lit(float(pick(keyed[key]))) for key in order]), F.col("_gi"))
 
     v = F.col("value")
     aggs = []
@@ -153,6 +156,7 @@ def _attempt(values: DataFrame, probs, groups, accuracy, margin):
         hi = lookup(lambda e, i=i: e[2][i])
         aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
         aggs.append(F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_slice{i}"))
+    values = staged
     result = {tuple(r[g] for g in groups): r for r in values.groupBy(*groups).agg(*aggs).collect()}
     out = []
     for key, (n, _, _, positions) in keyed.items():
