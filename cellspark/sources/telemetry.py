@@ -119,13 +119,11 @@ def sample_set(raw: DataFrame) -> DataFrame:
 def distinct_readings(raw: DataFrame) -> DataFrame:
     """Live readings with NaN read as NULL and redelivered messages counted once.
 
-    Copies share ``reading_id`` and ``battery_id``; de-duplicating on both keeps
-    the exchange hash-partitioned on the battery, which the per-battery
-    reading windows then reuse.
+    The de-duplication hashes on (battery_id, reading_id), so a battery that
+    sends a tenth of the feed still spreads over all tasks; per-battery
+    windows re-partition by battery and day chunk afterwards.
     """
-    return (normalise_measures(raw, READING_MEASURES)
-            .repartition("battery_id")
-            .dropDuplicates(["battery_id", "reading_id"]))
+    return normalise_measures(raw, READING_MEASURES).dropDuplicates(["battery_id", "reading_id"])
 
 
 def latest_verdicts(labels: DataFrame) -> DataFrame:
