@@ -1,11 +1,11 @@
 """Samples to the per-cycle table.
 
-The whole cycle table is one scan and two exchanges: samples are hashed on
-``(battery_id, cycle)`` once (by the de-duplication in
-:func:`cellspark.sources.telemetry.sample_set`), sample-order windows and the
-per-cycle aggregate run on that partitioning, and the much smaller per-cycle
-result is hashed on ``battery_id`` for the cycle-order windows (fade, its
-rate, moving averages, retention against cycle 1).
+Samples are hashed on ``(battery_id, cycle)`` once (by the de-duplication
+in :func:`cellspark.sources.telemetry.sample_set`); sample-order windows and
+the per-cycle aggregate run on that partitioning. The much smaller per-cycle
+result is then windowed in cycle order (fade, its rate, moving averages) in
+blocks of cycles with a 4-row halo, and joined to each battery's cycle-1
+capacity for retention, so no battery's history has to fit in one task.
 
 Sample order within a cycle is ``(time, seq)``; cycle order within a battery
 is ``cycle``, skipping absent cycle numbers.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions.exprs import EPS, all_present, div
+from cellspark.functions.halo import CHUNK, HALO, with_halo
 
 KEYS = ["battery_id", "cycle"]
 
@@ -195,26 +196,35 @@ def _moving_average(m: str, w, n: int = 5) -> F.Column:
     return F.when(F.count(m).over(frame) == n, F.avg(m).over(frame))
 
 
+# Cycle-order windows look back at most 4 rows; each battery's cycles are
+# windowed in blocks of this many cycle numbers, each block carrying the 4
+# cycle rows before it, so a cell with a very long history spreads over tasks.
+CYCLE_BLOCK = 1000
+LOOKBACK = 4
+
+
 def with_cycle_windows(agg: DataFrame) -> DataFrame:
     """Cycle-order columns: retention against cycle 1, fade and its rate,
     5-cycle moving averages and the two stability indices."""
-    w = cycle_window()
-    battery = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = agg.filter(F.col("cycle") == 1).select("battery_id", F.col("capacity").alias("_base_capacity"))
+    staged = with_halo(agg, "battery_id", ["cycle"], F.floor(F.col("cycle") / CYCLE_BLOCK).cast("long"), LOOKBACK)
+    w = Window.partitionBy("battery_id", CHUNK).orderBy("cycle")
     cap_deg, cap_rate = _fade("capacity_mean", w)
     soh_deg, soh_rate = _fade("SOH_mean", w)
-    base_capacity = F.max(F.when(F.col("cycle") == 1, F.col("capacity"))).over(battery)
-    return agg.withColumns({
-        "capacity_retention": div(F.col("capacity"), base_capacity),
+    windowed = staged.withColumns({
         "capacity_degradation": cap_deg,
         "SOH_degradation": soh_deg,
         "capacity_ma": _moving_average("capacity_mean", w),
         "SOH_ma": _moving_average("SOH_mean", w),
         "capacity_degradation_rate": cap_rate,
         "SOH_degradation_rate": soh_rate,
+    }).filter(~F.col(HALO)).drop(HALO, CHUNK)
+    return windowed.join(base, "battery_id", "left").withColumns({
+        "capacity_retention": div(F.col("capacity"), F.col("_base_capacity")),
         "voltage_stability_index": div(F.col("terminal_voltage_std"), F.col("terminal_voltage_mean")),
         "temperature_stress": div(F.col("temperature_max") - F.col("temperature_mean"),
                                   F.col("temperature_std")),
-    })
+    }).drop("_base_capacity")
 
 
 def cycle_table(samples: DataFrame) -> DataFrame:

@@ -45,3 +45,12 @@ def test_ingest_quarantines_and_deduplicates(spark, odd_dir, tmp_path):
     raw = cj.raw_measurements(spark, odd_dir).distinct().count()
     assert out.count() + quarantine.count() == raw
     assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {"no_cycle", "no_time"}
+
+
+def test_cycle_windows_split_into_small_blocks_match(spark, odd_dir, monkeypatch):
+    from cellspark.operators import cycles
+    monkeypatch.setattr(cycles, "CYCLE_BLOCK", 3)
+    assert_matches(cj.cycle_degradation(spark, odd_dir), q.CYCLE_DEGRADATION_SQL, odd_dir,
+                   ["battery_id", "cycle"], rtol=1e-7, atol=1e-9)
+    assert_matches(cj.cycle_health(spark, odd_dir), q.CYCLE_HEALTH_SQL, odd_dir,
+                   ["battery_id", "cycle"], rtol=1e-7, atol=1e-9)
