@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cellspark.functions.exprs import EPS, all_present, div
 from cellspark.functions.halo import CHUNK, HALO, with_halo
+from cellspark.session import shared_dir
 
 KEYS = ["battery_id", "cycle"]
 
@@ -228,8 +229,15 @@ def with_cycle_windows(agg: DataFrame) -> DataFrame:
 
 
 def cycle_table(samples: DataFrame) -> DataFrame:
-    """The 59-column cycle table (plus ``battery_id``) from the sample set."""
-    return with_cycle_windows(cycle_aggregates(samples)).select(*CYCLE_TABLE_COLUMNS)
+    """The 59-column cycle table (plus ``battery_id``) from the sample set.
+
+    The per-cycle aggregate feeds three branches (the rows, their halo and
+    the cycle-1 capacities), so it is checkpointed once to the shared folder
+    instead of being recomputed from the samples by each branch.
+    """
+    shared_dir(samples.sparkSession)
+    agg = cycle_aggregates(samples).checkpoint(eager=True)
+    return with_cycle_windows(agg).select(*CYCLE_TABLE_COLUMNS)
 
 
 def cycle_features(samples: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellspark.functions.correlation import pairwise_corr
 from cellspark.operators.splits import with_temporal_split
+from cellspark.session import shared_dir
 
 TARGETS = ("SOH", "capacity")
 
@@ -37,6 +38,7 @@ def prediction_dataset(spark: SparkSession, table: DataFrame, train_size: float
     Returns the long-form dataset (battery_id, cycle, feature, split, value,
     SOH, capacity) and the scaling parameter table.
     """
+    shared_dir(spark)
     split = with_temporal_split(table, train_size)
     features = [c for c in table.columns if c not in ("battery_id", "cycle") + TARGETS]
     params = fit_train_scaler(split, features)
