@@ -145,3 +145,16 @@ def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * np.uint64(_BASE) + words[k:k + n]
     return mix(total + np.uint64(width))
+
+
+def byte_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` bytes of a text."""
+    out = np.empty(max(0, len(data) - width + 1), np.uint64)
+    for at in range(0, len(out), SLICE_BYTES - width):
+        own = data[at:at + SLICE_BYTES - 1]
+        powers, inverses = _power_tables(len(own))
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[own] * powers[:len(own)], out=sums[1:])
+        count = len(own) - width + 1
+        out[at:at + count] = mix((sums[width:] - sums[:count]) * inverses[:count])
+    return out
