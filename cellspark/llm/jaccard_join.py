@@ -23,7 +23,7 @@ from cellspark.session import output_path, ship_package
 SHINGLE_WORDS = 5
 # Two sets are similar if 100 * |intersection| >= PERCENT * |union|.
 PERCENT = 75
-FLUSH_ITEMS = 4_000_000
+FLUSH_ITEMS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS):
