@@ -22,8 +22,8 @@ from cellspark.session import ship_package
 
 LENGTH = 100
 SEED_BYTES = 32
-FLUSH_ITEMS = 2_000_000
-SORT_ROWS = 50_000
+FLUSH_ITEMS = 1_000_000
+SORT_ROWS = 20_000
 _PLACE_BITS = np.uint64(26)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import regex
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 700_000
 
 # Controls that Python counts as white space and the tokenizer does not, and the
 # capital whose lower case depends on its place in a word.
