@@ -27,14 +27,17 @@ SORT_ROWS = 20_000
 _PLACE_BITS = np.uint64(26)
 
 
-def anchors(data: np.ndarray, length: int = LENGTH, seed: int = SEED_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Place and hash of the smallest seed, the leftmost of equals, of every ``length`` bytes of a text."""
+def anchors(data: np.ndarray, length: int = LENGTH, seed: int = SEED_BYTES) -> tuple[np.ndarray, ...]:
+    """Place and hash of the smallest seed, the leftmost of equals, of every ``length`` bytes of a text.
+
+    Also where the strings that an anchor stands for begin and end.
+    """
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes = byte_hashes(data, seed)
     mask = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
     least = (hashes & ~mask) | (np.arange(len(hashes), dtype=np.uint64) & mask)
-    places, window, width = np.arange(len(hashes)), length - seed + 1, 1
+    window, width = length - seed + 1, 1
     while width * 2 <= window:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -43,8 +46,8 @@ def anchors(data: np.ndarray, length: int = LENGTH, seed: int = SEED_BYTES) -> t
     # The place within the whole text follows from its low bits and the window.
     first = np.arange(len(least))
     at = first + (((least & mask).astype(np.int64) - first) & int(mask))
-    at = np.unique(at)
-    return places[at], hashes[at]
+    begins = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    return at[begins], hashes[at[begins]], begins, np.append(begins[1:], len(at)) - 1 + length
 
 
 def _shortest(shared: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -97,11 +100,9 @@ def repeated_starts(group: np.ndarray, age: np.ndarray, left: np.ndarray, right:
     return found
 
 
-def _context(data: np.ndarray, at: int, length: int, seed: int) -> tuple[bytes, bytes, int]:
-    """Bytes from an anchor on, bytes before it from near to far, both filled up with zeros, and how many there are."""
-    before = data[max(0, at - length + seed):at][::-1]
-    after = data[at:at + length]
-    return (after.tobytes().ljust(length, b"\0"), before.tobytes().ljust(length - seed, b"\0"), len(before))
+def _context(data: np.ndarray, at: int, begin: int, end: int, length: int, seed: int) -> tuple[bytes, bytes]:
+    """Bytes from an anchor on, and those before it from near to far, both filled up with zeros."""
+    return (data[at:end].tobytes().ljust(length, b"\0"), data[begin:at][::-1].tobytes().ljust(length - seed, b"\0"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
@@ -113,7 +114,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
             for name, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                at, hashes = anchors(data[a:b], length, seed)
+                at, hashes, _, _ = anchors(data[a:b], length, seed)
                 items.append(hashes)
                 ids.append(np.full(len(at), name))
                 places.append(at)
@@ -132,21 +133,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
         again[:-1] |= again[1:]
         own = order[again]
         for a in range(0, len(own), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(ids[own[a:a + 100_000]]), pa.array(places[own[a:a + 100_000]]),
-                                              pa.array(items[again][a:a + 100_000].view(np.int64))],
-                                             names=["doc_id", "place", "anchor"])
+            rows = own[a:a + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(places[rows])], names=["doc_id", "place"])
 
     def cut(batches):
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
             for name, marks, a, b in zip(batch["doc_id"].to_pylist(), batch["marks"].to_pylist(), offsets[:-1], offsets[1:]):
-                marks = [m for m in marks if m["place"] < b - a]
-                found = [_context(data[a:b], m["place"], length, seed) for m in marks]
+                places, hashes, begins, ends = anchors(data[a:b], length, seed)
+                own = np.flatnonzero(np.isin(places, marks))
+                found = [_context(data[a:b], *x, length, seed) for x in zip(
+                    places[own].tolist(), begins[own].tolist(), ends[own].tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([m["anchor"] for m in marks], pa.int64()), pa.array([f[0] for f in found], pa.binary()),
-                    pa.array([f[1] for f in found], pa.binary()), pa.array([f[2] for f in found], pa.int32()),
-                    pa.array([min(length, int(b - a) - m["place"]) for m in marks], pa.int32()),
-                    pa.array([name] * len(marks), pa.int64()), pa.array([m["place"] for m in marks], pa.int32())],
+                    pa.array(hashes[own].view(np.int64)), pa.array([f[0] for f in found], pa.binary()),
+                    pa.array([f[1] for f in found], pa.binary()), pa.array((places - begins)[own].astype(np.int32)),
+                    pa.array((ends - places)[own].astype(np.int32)), pa.array([name] * len(own), pa.int64()),
+                    pa.array(places[own].astype(np.int32))],
                     names=["anchor", "after", "before", "reach", "room", "doc_id", "place"])
 
     def induce(batches):
@@ -165,8 +167,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
 
     sent = blocks.exchange(docs.mapInArrow(send, blocks.SCHEMA))
     # A document has at most one anchor for each of its bytes.
-    marks = (sent.mapInArrow(meet, "doc_id long, place int, anchor long").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("place", "anchor")).alias("marks")))
+    marks = (sent.mapInArrow(meet, "doc_id long, place int").groupBy("doc_id")
+             .agg(F.collect_list("place").alias("marks")))
     suffixes = docs.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(
         cut, "anchor long, after binary, before binary, reach int, room int, doc_id long, place int")
     return (suffixes.repartition(parts, "anchor").sortWithinPartitions("anchor", "after")
@@ -225,6 +227,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 list(zip(*out)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = repeated_spans(docs.where("doc_id IS NOT NULL"), length)
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    # Both joins of the texts read the same table, so Spark shuffles them once.
+    known = docs.where("doc_id IS NOT NULL")
+    found = known.join(repeated_spans(known, length), "doc_id", "left").select("doc_id", "text", "spans")
+    nameless = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
+    return found.unionByName(nameless).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
