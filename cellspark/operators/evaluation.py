@@ -8,7 +8,7 @@ Results are small DataFrames; long-form reports unite them as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellspark.functions.correlation import pairwise_corr
@@ -23,21 +23,20 @@ ERROR_COLUMNS = ["mean_error", "std_error", "max_abs_error", "median_abs_error",
 
 
 def residuals(pred: DataFrame, label: str = "y", prediction: str = "p") -> DataFrame:
-    """Rows with a truth value, with ``e = y - p`` and ``pct = 100 |e| / y`` (y != 0)."""
+    """Rows with a truth value, with ``e = y - p``, ``pct = 100 |e| / y`` and ``pct_size``, its size (y != 0)."""
     y, p = F.col(label), F.col(prediction)
     return (pred.filter(y.isNotNull())
-            .withColumns({"e": y - p, "pct": F.when(y != 0, 100.0 * F.abs((y - p) / y))}))
+            .withColumns({"e": y - p, "pct": F.when(y != 0, 100.0 * F.abs(y - p) / y),
+                          "pct_size": F.when(y != 0, 100.0 * F.abs((y - p) / y))}))
 
 
 def regression_metrics(pred: DataFrame, label: str = "y", prediction: str = "p", split: str = "split") -> DataFrame:
     """Per split: n, RMSE, MAE, R² = 1 - SSE/SST, MAPE and tolerance shares."""
     r = residuals(pred, label, prediction)
     y = F.col(label)
-    w = Window.partitionBy(split)
-    r = r.withColumn("_ybar", F.avg(y).over(w))
-    e, pct = F.col("e"), F.col("pct")
-    sst = F.sum((y - F.col("_ybar")) * (y - F.col("_ybar")))
+    e, pct = F.col("e"), F.col("pct_size")
     n = F.count(F.lit(1))
+    sst = n * F.var_pop(y)
     return r.groupBy(split).agg(
         n.alias("n"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
