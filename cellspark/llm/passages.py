@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellspark.llm import blocks
@@ -27,6 +27,9 @@ MIN_SHARE = 0.8
 PIECE_WORDS = 12
 MAX_GAP = 24
 GAP_COST = 0.1
+# Words around a group of matches that are aligned with it. Text that agrees for
+# longer has a seed of its own there.
+CONTEXT_WORDS = 64
 FLUSH_ITEMS = 1_000_000
 PASSAGE_SCHEMA = ("doc_id long, start int, end int, source_id long, source_start int, source_end int, "
                   "n_matched int")
@@ -107,6 +110,8 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 def _reach(a: np.ndarray, b: np.ndarray) -> int:
     """How far two texts agree from their beginning, with single differing words allowed between agreeing ones."""
     n = min(len(a), len(b))
+    if not n:
+        return 0
     differ = np.flatnonzero(a[:n] != b[:n])
     stop = np.flatnonzero(np.diff(differ) <= 3)
     end = int(differ[stop[0]]) if len(stop) else n
@@ -197,11 +202,12 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for row in batch.to_pylist():
                 x, y = np.array([(m["x"], m["y"]) for m in row["matches"]]).T
                 a, b = np.frombuffer(row["words"], np.uint16), np.frombuffer(row["source_words"], np.uint16)
-                end = -1
-                spans = sorted(align(a, b, *own) for own in chains(x, y))
-                for start, stop, other, finish, matched in spans:
+                low, source_low, end = row["low"], row["source_low"], -1
+                for start, stop, other, finish, matched in sorted(
+                        align(a, b, *own) for own in chains(x - low, y - source_low)):
                     if stop - start >= PIECE_WORDS and matched >= min_share * (stop - start) and stop > end:
-                        out.append((row["doc_id"], start, stop, row["source_id"], other, finish, matched))
+                        out.append((row["doc_id"], start + low, stop + low, row["source_id"], other + source_low,
+                                    finish + source_low, matched))
                         end = stop
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, (
@@ -210,14 +216,48 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     found = blocks.exchange(docs.mapInArrow(send, blocks.SCHEMA)).mapInArrow(
         match, "doc_id long, x int, source_id long, y int")
-    # A pair's matches are bounded by the length of its document.
-    pairs = found.groupBy("doc_id", "source_id").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("matches"))
     words = docs.mapInArrow(read, "doc_id long, words binary").dropDuplicates(["doc_id"])
-    both = (pairs.join(words, "doc_id")
-            .join(words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words")), "source_id"))
+    sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
+    both = (_match_groups(found, min_words).join(words, "doc_id")
+            .withColumn("words", _excerpt("words", "low", "high")).join(sources, "source_id")
+            .withColumn("source_words", _excerpt("source_words", "source_low", "source_high")))
     return _long_enough(both.mapInArrow(find, PASSAGE_SCHEMA), min_words)
 
 
+def _runs(matches: DataFrame, name: str, keys: list[str], order: str, gap: int) -> DataFrame:
+    """Number the runs of rows, in order, whose neighbours are at most ``gap`` apart."""
+    own = Window.partitionBy(*keys).orderBy(order)
+    return (matches.withColumn("jump", (F.col(order) - F.lag(order).over(own) > gap).cast("int"))
+            .withColumn(name, F.coalesce(F.sum("jump").over(own), F.lit(0))).drop("jump"))
+
+
+def _match_groups(found: DataFrame, min_words: int) -> DataFrame:
+    """Matches that may form a chain, with the word ranges around them in both documents.
+
+    Seeds of a passage spread over it, whichever documents they are matched with,
+    so matches that stand alone are left out before any text is fetched.
+    """
+    reach = MAX_GAP + SEED_WORDS
+    stretch = Window.partitionBy("doc_id", "stretch")
+    spread = F.max("x").over(stretch) - F.min("x").over(stretch)
+    near = (_runs(found, "stretch", ["doc_id"], "x", reach).withColumn("spread", spread)
+            .where(F.col("spread") >= min_words - SEED_WORDS - 2 * (SEED_WINDOW - 1))
+            .select("doc_id", "source_id", "x", "y", (F.col("y") - F.col("x")).alias("diagonal")))
+    pair = ["doc_id", "source_id"]
+    grouped = _runs(_runs(near, "band", pair, "diagonal", MAX_GAP), "part", [*pair, "band"], "x", reach)
+    low = lambda c: F.greatest(F.min(c) - CONTEXT_WORDS, F.lit(0))
+    high = lambda c: F.max(c) + SEED_WORDS + CONTEXT_WORDS
+    return (grouped.groupBy(*pair, "band", "part")
+            .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("matches"), low("x").alias("low"),
+                 high("x").alias("high"), low("y").alias("source_low"), high("y").alias("source_high"))
+            .drop("band", "part"))
+
+
+def _excerpt(words: str, low: str, high: str) -> Column:
+    """Words ``low`` to ``high`` of a text stored with two bytes a word."""
+    return F.expr(f"substring({words}, 2 * {low} + 1, 2 * ({high} - {low}))")
+
+
 def _long_enough(pieces: DataFrame, min_words: int) -> DataFrame:
     """Pieces that, together with those they overlap, cover ``min_words`` words of their document."""
     own = Window.partitionBy("doc_id").orderBy("start", "end", "source_id", "source_start")
