@@ -17,11 +17,12 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions.groups import present
+from cellspark.operators.splits import uniform_hash
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,20 @@ def _stopping_point(errors, patience: int, min_gain: float) -> int:
     return best_k
 
 
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The boosted model as it was after ``count`` trees."""
+    java = model._java_obj
+    gateway = spark.sparkContext._gateway
+    kept = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(gateway.jvm.double, count)
+    trees, all_weights = java.trees(), java.treeWeights()
+    for i in range(count):
+        kept[i], weights[i] = trees[i], all_weights[i]
+    shorter = gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        java.uid(), kept, weights, java.numFeatures())
+    return GBTRegressionModel(java.copyValues(shorter, java.extractParamMap()))
+
+
 class FittedRegressor:
     def __init__(self, model: PipelineModel, meta: dict):
         self.model = model
@@ -148,26 +163,32 @@ def fit_regressor(train: DataFrame, features, label: str, spec: RegressorSpec, v
                   lower: float | None = None, upper: float | None = None, scaler=None) -> FittedRegressor:
     """Fit on training rows (rows without a label are dropped).
 
-    With ``spec.patience`` and validation rows, the boosted model is grown to
-    ``max_trees``, its validation error is read for every prefix of trees,
-    and it is refitted with the number of trees at the stopping point.
+    With ``spec.patience`` and validation rows, boosting ends once the
+    validation error has not improved for that many trees, and the trees up to
+    the best one are kept. Since the same rows and seed give the same first
+    trees, a short run is tried before the full one.
     """
     feats = present(train.columns, list(features))
     rows = train.filter(F.col(label).isNotNull())
     rows = rows.withColumns({c: F.col(c).cast("double") for c in feats}).persist()
     history = []
     trees = spec.max_trees
-    model = _pipeline(feats, spec, label, trees).fit(rows)
+    held = None
     if spec.kind == "boosted" and spec.patience and validation is not None:
-        vrows = validation.filter(F.col(label).isNotNull()).withColumns({c: F.col(c).cast("double") for c in feats})
-        prepared = model.stages[1].transform(model.stages[0].transform(vrows))
-        if prepared.limit(1).count():
+        held = validation.filter(F.col(label).isNotNull()).withColumns({c: F.col(c).cast("double") for c in feats})
+    if held is None or held.isEmpty():
+        model = _pipeline(feats, spec, label, trees).fit(rows)
+    else:
+        for grown in sorted({min(3 * spec.patience, trees), trees}):
+            model = _pipeline(feats, spec, label, grown).fit(rows)
+            prepared = model.stages[1].transform(model.stages[0].transform(held))
             errors = list(model.stages[-1].evaluateEachIteration(prepared, "squared"))
-            history = [math.sqrt(e) for e in errors]
             best = _stopping_point(errors, spec.patience, spec.min_gain)
-            if best < trees:
-                trees = best
-                model = _pipeline(feats, spec, label, trees).fit(rows)
+            if best + spec.patience <= grown:
+                break
+        history = [math.sqrt(e) for e in errors]
+        trees = best
+        model = PipelineModel([*model.stages[:-1], _first_trees(rows.sparkSession, model.stages[-1], best)])
     rows.unpersist()
     imputer = model.stages[0]
     means = {c: float(v) if v is not None else None
@@ -200,6 +221,14 @@ def contiguous_folds(table: DataFrame, k: int = 5, col: str = "fold") -> DataFra
     return table.withColumn(col, fold.cast("int"))
 
 
+def _fit_with_holdout(rows: DataFrame, features, label: str, spec: RegressorSpec) -> FittedRegressor:
+    """Fit with the model's own stopping rule, watched on a seeded tenth of the rows."""
+    if not spec.patience:
+        return fit_regressor(rows, features, label, spec)
+    held = uniform_hash(7, "battery_id", "cycle") < 0.1
+    return fit_regressor(rows.filter(~held), features, label, spec, validation=rows.filter(held))
+
+
 def _parallel(tasks, parallelism: int):
     """Run independent fits concurrently; each submits its own Spark jobs."""
     if parallelism <= 1:
@@ -217,7 +246,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, features, label: str,
 
     def one(f):
         def run():
-            model = fit_regressor(folded.filter(F.col("fold") != f), features, label, replace(spec, patience=None))
+            model = _fit_with_holdout(folded.filter(F.col("fold") != f), features, label, spec)
             n, err = rmse(model.transform(folded.filter(F.col("fold") == f)), label)
             return f, n, err
         return run
@@ -250,7 +279,7 @@ def learning_curve(spark: SparkSession, train: DataFrame, features, label: str,
             n_b = F.count(F.lit(1)).over(Window.partitionBy("battery_id"))
             part = rest.withColumn("_keep", F.row_number().over(w) <= F.ceil(F.lit(frac) * n_b)) \
                 .filter("_keep").drop("_keep")
-            model = fit_regressor(part, features, label, replace(spec, patience=None))
+            model = _fit_with_holdout(part, features, label, spec)
             n_fit, err_fit = rmse(model.transform(part), label)
             return frac, n_fit, err_fit, rmse(model.transform(folded.filter(F.col("fold") == f)), label)[1]
         return run

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellspark.operators import cleaning
 from cellspark.plans.cycle_jobs import cycle_table
-from cellspark.session import output_path
+from cellspark.session import fresh_path
 from cellspark.sources import sinks
 
 
@@ -20,7 +20,7 @@ def fill_cycle_gaps(spark, data_dir):
 
 
 def _survivors(spark, data_dir, out_dir=None):
-    out_dir = out_dir or output_path(spark, "cleaning")
+    out_dir = out_dir or fresh_path(spark, "cleaning")
     survivors, report = cleaning.outlier_rounds(filled_table(spark, data_dir))
     sinks.write_table(spark.createDataFrame(report, "group string, removed long, remaining long"),
                       f"{out_dir}/outlier_rounds")
@@ -35,7 +35,7 @@ def remove_outlier_cycles(spark, data_dir):
 
 def scale_cycle_features(spark, data_dir, out_dir=None):
     """Scaled survivors; the fitted parameter table is written for reuse."""
-    out_dir = out_dir or output_path(spark, "cleaning")
+    out_dir = out_dir or fresh_path(spark, "cleaning")
     survivors, _ = _survivors(spark, data_dir, out_dir)
     scaled, params = cleaning.scale_cycle_features(spark, survivors)
     sinks.write_table(params, f"{out_dir}/scaler")
@@ -79,7 +79,7 @@ def preprocess(spark: SparkSession, table: DataFrame, out_dir: str) -> tuple[Dat
 
 
 def cleaned_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or output_path(spark, "preprocess")
+    out_dir = out_dir or fresh_path(spark, "preprocess")
     return preprocess(spark, cycle_table(spark, data_dir), out_dir)[0]
 
 

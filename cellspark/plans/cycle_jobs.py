@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellspark.operators import cycles
-from cellspark.session import output_path
+from cellspark.session import fresh_path, output_path
 from cellspark.sources import sinks
 from cellspark.sources import telemetry as tel
 
@@ -41,7 +41,7 @@ def ingest_measurements(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``samples/`` and ``quarantine/`` (with a ``reason``) below
     ``out_dir``; a rerun replaces both.
     """
-    out_dir = out_dir or output_path(spark, "ingest")
+    out_dir = out_dir or fresh_path(spark, "ingest")
     raw = tel.normalise_measures(raw_measurements(spark, data_dir))
     placeable, quarantine = tel.split_placeable(raw)
     sample_table = placeable.repartition("battery_id", "cycle").dropDuplicates(["battery_id", "cycle", "seq"])
@@ -51,7 +51,7 @@ def ingest_measurements(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def build_cycle_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Samples to the 59-column cycle table, written as Parquet and read back."""
-    out_path = out_path or output_path(spark, "cycle_table")
+    out_path = out_path or fresh_path(spark, "cycle_table")
     table = cycles.cycle_table(samples(spark, data_dir))
     return sinks.write_and_reload(spark, table, out_path)
 

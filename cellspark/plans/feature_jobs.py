@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellspark.operators import datasets, features
 from cellspark.plans.cycle_jobs import cycle_table
-from cellspark.session import output_path
+from cellspark.session import fresh_path
 from cellspark.sources import sinks
 
 
@@ -41,7 +41,7 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long-form model-ready rows; the training-row scaler is written beside it."""
-    out_dir = out_dir or output_path(spark, "prediction_dataset")
+    out_dir = out_dir or fresh_path(spark, "prediction_dataset")
     data, params = datasets.prediction_dataset(spark, cycle_table(spark, data_dir))
     sinks.write_table(params, f"{out_dir}/scaler")
     return data

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellspark.operators import profiling as pf
 from cellspark.plans.cycle_jobs import cycle_table, samples
-from cellspark.session import output_path
+from cellspark.session import fresh_path
 from cellspark.sources import sinks
 
 
@@ -111,4 +111,4 @@ def quality_report(spark: SparkSession, table: DataFrame, out_dir: str) -> DataF
 
 
 def data_quality_report(spark, data_dir):
-    return quality_report(spark, cycle_table(spark, data_dir), output_path(spark, "quality"))
+    return quality_report(spark, cycle_table(spark, data_dir), fresh_path(spark, "quality"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "cellspark-out", *parts)
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new folder for the outputs of one call, so that no other call replaces them."""
+    return output_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def saved_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where this application keeps what it learned from one data folder, for its later jobs."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "saved", spark.sparkContext.applicationId, source, *parts)
+
+
 _SHIPPED: set = set()
 
 

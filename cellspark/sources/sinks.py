@@ -7,9 +7,15 @@ rows, names and types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
     writer = df.write.mode("overwrite").format(fmt)
@@ -54,3 +60,13 @@ def long_form(df: DataFrame, section: str, feature_col, metrics: list[str]) -> D
                                             for m in metrics])).alias("kv"))
     return stacked.select(F.lit(section).alias("section"), F.coalesce("feature", F.lit("")).alias("feature"),
                           F.col("kv.metric").alias("metric"), F.col("kv.value").alias("value"))
+
+
+def if_saved(read: Callable[[], T]) -> T | None:
+    """What ``read`` returns, or None if nothing lies at its path; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

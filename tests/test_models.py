@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,16 @@ def test_stopping_point_waits_for_patience():
     errs = [5, 4, 3, 3.5, 3.2, 3.1, 2.0, 2.5, 2.6, 2.7]
     assert rg._stopping_point(errs, patience=3, min_gain=0.0) == 3
     assert rg._stopping_point(errs, patience=4, min_gain=0.0) == 7
+
+
+def test_stopped_model_equals_a_run_of_that_many_trees(spark, toy, tmp_path):
+    spec = rg.RegressorSpec("boosted", 12, step_size=0.9, max_depth=4, subsample=0.8, patience=2)
+    train = toy.filter("battery_id < 4").coalesce(1)
+    stopped = rg.fit_regressor(train, FEATURES, "SOH", spec, validation=toy.filter("battery_id >= 4"))
+    count = stopped.meta["params"]["max_trees"]
+    assert stopped.model.stages[-1].getNumTrees == count < 12
+    stopped.save(str(tmp_path / "m"))
+    again = rg.FittedRegressor.load(spark, str(tmp_path / "m"))
+    short = rg.fit_regressor(train, FEATURES, "SOH", replace(spec, max_trees=count, patience=None))
+    scores = [m.transform(toy).orderBy("battery_id", "cycle").toPandas().pred.tolist() for m in (stopped, again, short)]
+    assert scores[0] == scores[1] == scores[2]
