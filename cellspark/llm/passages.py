@@ -3,6 +3,8 @@
 Seeds are runs of a few words, thinned out so that every stretch of text keeps
 some. All occurrences of a seed are matched with its first document only, so the
 matches grow with the text and not with the square of a passage's popularity.
+The text from each seed to the end of the next is matched in the same way: where
+known lines are joined, it leads to the first document that joins them too.
 Matches in the same order in both documents are chained, with a cost for gaps;
 the words between and around a chain's seeds are then aligned.
 """
@@ -21,6 +23,8 @@ from cellspark.session import ship_package
 SEED_WORDS = 6
 # Of so many neighbouring seeds at least one is kept.
 SEED_WINDOW = 12
+# Low bits of a hash that hold the distance of two seeds, which is at most the window; 0 for a single seed.
+_DISTANCE = np.uint64(15)
 MIN_WORDS = 50
 MIN_SHARE = 0.8
 # Shorter pieces count where they overlap others to a passage's length.
@@ -43,6 +47,14 @@ def seeds(hashes: np.ndarray, window: int = SEED_WINDOW) -> np.ndarray:
     return np.unique(runs.argmin(1) + np.arange(len(runs)))
 
 
+def joints(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of the text from each seed to the end of the next; its low bits hold the distance of the two."""
+    first, then = at[:-1], at[1:]
+    between = np.maximum(first, then - SEED_WORDS)  # these words and both seeds leave no gap
+    hashes = sequence_hashes(np.stack([runs[first], runs[between], runs[then]], 1).ravel(), 3)[::3]
+    return hashes & ~_DISTANCE | (then - first).astype(np.uint64)
+
+
 def chain(x: np.ndarray, y: np.ndarray, weight: int = SEED_WORDS) -> list[np.ndarray]:
     """Split matches (x ascending) into chains that ascend in both documents.
 
@@ -165,9 +177,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 runs = sequence_hashes(words.hashes(), SEED_WORDS)
                 for row, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
                     at = seeds(runs[a:max(a, b - SEED_WORDS + 1)])
-                    items.append(runs[a + at])
-                    ids.append(np.full(len(at), names[first + row]))
-                    places.append(at)
+                    items += [runs[a + at] & ~_DISTANCE, joints(runs, a + at)]
+                    places += [at, at[:-1]]
+                    ids.append(np.full(len(items[-2]) + len(items[-1]), names[first + row]))
             if sum(map(len, items)) >= FLUSH_ITEMS:
                 yield blocks.pack_each(items, ids, places, parts)
                 items, ids, places = [], [], []
@@ -183,8 +195,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         own = np.flatnonzero(ids != ids[first])
         for a in range(0, len(own), 100_000):
             rows = own[a:a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(places[rows]), pa.array(ids[first[rows]]),
-                                              pa.array(places[first[rows]])],
+            step = (items[rows] & _DISTANCE).astype(np.int32)
+            # Two seeds that were matched together are a match each.
+            both, step = np.append(rows, rows[step > 0]), np.append(np.zeros_like(step), step[step > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[both]), pa.array(places[both] + step),
+                                              pa.array(ids[first[both]]), pa.array(places[first[both]] + step)],
                                              names=["doc_id", "x", "source_id", "y"])
 
     def read(batches):
@@ -248,7 +263,7 @@ def _match_groups(found: DataFrame, min_words: int) -> DataFrame:
     low = lambda c: F.greatest(F.min(c) - CONTEXT_WORDS, F.lit(0))
     high = lambda c: F.max(c) + SEED_WORDS + CONTEXT_WORDS
     return (grouped.groupBy(*pair, "band", "part")
-            .agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("matches"), low("x").alias("low"),
+            .agg(F.sort_array(F.collect_set(F.struct("x", "y"))).alias("matches"), low("x").alias("low"),
                  high("x").alias("high"), low("y").alias("source_low"), high("y").alias("source_high"))
             .drop("band", "part"))
 
