@@ -6,7 +6,8 @@ matches grow with the text and not with the square of a passage's popularity.
 The text from each seed to the end of the next is matched in the same way: where
 known lines are joined, it leads to the first document that joins them too.
 Matches in the same order in both documents are chained, with a cost for gaps;
-the words between and around a chain's seeds are then aligned.
+the words between and around a chain's seeds are then aligned. A chain can run on
+through text that hardly agrees, so it is cut into the stretches that agree well.
 """
 
 from __future__ import annotations
@@ -106,17 +107,30 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
-def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit for each word of ``a``."""
+def common_words(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """Places of a longest common subsequence in both texts, found with one bit for each word of ``a``."""
+    if np.array_equal(a, b):
+        return list(range(len(a))), list(range(len(b)))
     places = {}
     for i, word in enumerate(a.tolist()):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(a)) - 1
-    row = full
+    rows = [full]
     for word in b.tolist():
-        hit = row & places.get(word, 0)
-        row = ((row + hit) | (row - hit)) & full
-    return len(a) - row.bit_count()
+        hit = rows[-1] & places.get(word, 0)
+        rows.append(((rows[-1] + hit) | (rows[-1] - hit)) & full)
+    # A cleared bit i of row j: word i adds to what the first j words of b have in common with a.
+    i, j, x, y = len(a), len(b), [], []
+    while i and j:
+        if rows[j] >> (i - 1) & 1:
+            i -= 1
+        elif not rows[j - 1] >> (i - 1) & 1:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            x.append(i)
+            y.append(j)
+    return x[::-1], y[::-1]
 
 
 def _reach(a: np.ndarray, b: np.ndarray) -> int:
@@ -132,21 +146,56 @@ def _reach(a: np.ndarray, b: np.ndarray) -> int:
     return end
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Word ranges that a chain covers in both documents after extending it, and how many words agree."""
-    before = _reach(a[:x[0]][::-1], b[:y[0]][::-1])
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in both documents of the words that agree, in order, along a chain and around it."""
     last = (int(x[-1]) + SEED_WORDS, int(y[-1]) + SEED_WORDS)
-    after = _reach(a[last[0]:], b[last[1]:])
-    start, end = int(x[0]) - before, last[0] + after
-    other, finish = int(y[0]) - before, last[1] + after
-    matched = int((a[start:x[0]] == b[other:y[0]]).sum() + (a[last[0]:end] == b[last[1]:finish]).sum())
+    before, after = _reach(a[:x[0]][::-1], b[:y[0]][::-1]), _reach(a[last[0]:], b[last[1]:])
+    at, to = int(x[0]) - before, int(y[0]) - before
+    if np.array_equal(a[at:last[0] + after], b[to:last[1] + after]):
+        same = np.arange(last[0] + after - at)
+        return at + same, to + same
+    same = np.flatnonzero(a[at:x[0]] == b[to:y[0]])
+    own, other = [at + same], [to + same]
     at, to = int(x[0]), int(y[0])
     for i, j in zip(x.tolist(), y.tolist()):
-        if i > at or j > to:
-            matched += common_words(a[at:i], b[to:j]) if i > at and j > to else 0
-        matched += max(0, i + SEED_WORDS - max(at, i))
+        if i > at and j > to:
+            left, right = common_words(a[at:i], b[to:j])
+            own.append(at + np.array(left, np.int64))
+            other.append(to + np.array(right, np.int64))
+        seed = np.arange(min(max(0, at - i, to - j), SEED_WORDS), SEED_WORDS)
+        own.append(i + seed)
+        other.append(j + seed)
         at, to = max(at, i + SEED_WORDS), max(to, j + SEED_WORDS)
-    return start, end, other, finish, min(matched, end - start)
+    same = np.flatnonzero(a[last[0]:last[0] + after] == b[last[1]:last[1] + after])
+    return np.concatenate([*own, last[0] + same]), np.concatenate([*other, last[1] + same])
+
+
+def stretches(places: np.ndarray, min_share: float = MIN_SHARE) -> list[tuple[int, int]]:
+    """Ranges of agreeing words, the longest first, of which each covers a stretch that agrees well enough.
+
+    ``places`` ascend. At least ``min_share`` of the words from a range's first place
+    to its last agree. Words that agree without a gap are never parted, since a
+    range that took only some of them could grow.
+    """
+    out, open_ranges = [], [(0, len(places))]
+    while open_ranges:
+        first, last = open_ranges.pop()
+        if last - first < min_share * PIECE_WORDS:
+            continue
+        own = places[first:last]
+        if last - first >= min_share * (own[-1] - own[0] + 1):
+            out.append((first, last))
+            continue
+        # Words i to j agree well enough if ends[j] >= begins[i].
+        begins = np.arange(len(own)) - min_share * own
+        ends = begins + 1 - min_share + 1e-9
+        highest = np.maximum.accumulate(ends[::-1])[::-1]
+        far = np.searchsorted(-highest, -begins, "right") - 1
+        i = int((own[far] - own).argmax())
+        j = int(far[i])
+        out.append((first + i, first + j + 1))
+        open_ranges += [(first, first + i), (first + j + 1, last)]
+    return out
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
@@ -218,9 +267,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 x, y = np.array([(m["x"], m["y"]) for m in row["matches"]]).T
                 a, b = np.frombuffer(row["words"], np.uint16), np.frombuffer(row["source_words"], np.uint16)
                 low, source_low, end = row["low"], row["source_low"], -1
-                for start, stop, other, finish, matched in sorted(
-                        align(a, b, *own) for own in chains(x - low, y - source_low)):
-                    if stop - start >= PIECE_WORDS and matched >= min_share * (stop - start) and stop > end:
+                pieces = []
+                for own in chains(x - low, y - source_low):
+                    at, to = align(a, b, *own)
+                    pieces += [(int(at[i]), int(at[j - 1]) + 1, int(to[i]), int(to[j - 1]) + 1, j - i)
+                               for i, j in stretches(at, min_share)]
+                for start, stop, other, finish, matched in sorted(pieces):
+                    if stop - start >= PIECE_WORDS and stop > end:
                         out.append((row["doc_id"], start + low, stop + low, row["source_id"], other + source_low,
                                     finish + source_low, matched))
                         end = stop
