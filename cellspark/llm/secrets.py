@@ -19,20 +19,23 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-# Bits per character that some window must reach, by the characters a candidate has:
+# Bits per character that some window must reach, by the characters a string has:
 # (pattern, bits). The first class that matches counts; none means no secret.
 CLASSES = (
     (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 3.2),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
     (r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])", 3.7),
 )
-# Strings that look random and are none: UUIDs, dates and times, placeholders, long paths.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"(?i)example|placeholder|xxxx|0123456789",
-    r"/[A-Za-z]+/[A-Za-z]+/",
-)
+MARKS = r"[^A-Za-z0-9]"
+# What looks random and is no secret: UUIDs, dates, keys from manuals, placeholders, plain
+# parts of paths. Only these characters are passed over, not what is joined to them.
+ALLOWED = "|".join((
+    r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])",
+    r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{30}EXAMPLEKEY",
+    r"(?i:example|placeholder|xxxx|0123456789)",
+    r"(?:/[A-Za-z]+){2,}/",
+))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -55,6 +58,18 @@ def matches(text: Column, pattern: str) -> Column:
             .otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>")))
 
 
+def _blank(text: Column, pattern: str, chosen=lambda value: F.lit(True)) -> Column:
+    """The text with spaces in place of the chosen matches, so that all places stay."""
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, value: F.concat(gap, F.when(value.isNull(), "").when(
+                           chosen(value), F.repeat(F.lit(" "), F.length(value))).otherwise(value)))
+    return F.when(text.rlike(pattern), F.array_join(parts, "")).otherwise(text)
+
+
+def _long_value(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_VALUE
+
+
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any window of a string.
 
@@ -81,29 +96,30 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
         lambda state: math.log2(window) - F.least(state["least"], state["s"]) / window)).otherwise(0.0)
 
 
-def looks_secret(value: Column) -> Column:
-    """Whether a candidate string reaches the entropy of its character class and is not on the allow-list."""
+def _random(value: Column) -> Column:
     bits = F.lit(None).cast("double")
     for pattern, least in reversed(CLASSES):
         bits = F.when(value.rlike(pattern), least).otherwise(bits)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
     # Entropy comes last: most candidates are long words, which have no class.
-    return F.when(bits.isNull() | allowed, False).otherwise(highest_entropy(value) >= bits)
+    return F.when(bits.isNull(), False).otherwise(highest_entropy(value) >= bits)
+
+
+def looks_secret(value: Column) -> Column:
+    """Whether a string, or a part of it between marks, reaches the entropy of its character class."""
+    parts = F.filter(F.split(value, MARKS), lambda part: F.length(part) >= WINDOW)
+    return _random(value) | F.when(value.rlike(MARKS), F.exists(parts, _random)).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``: array<struct<start, kind, end>>, by start and then in the order of ``KINDS``.
 
     Kinds 0 to 2 are matches of the known patterns, each searched for on its own.
-    Kind 3 are other strings that look random; those that overlap a known one are
-    left out. Null and empty texts have no secrets. A column named ``secrets`` is
+    Kind 3 are strings that look random in what the known ones and the allow-list
+    leave of the text. Null and empty texts have no secrets. A column named ``secrets`` is
     replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    assigned = F.filter(matches(text, ASSIGNMENT), lambda m: F.length(
-        F.regexp_extract(m["value"], ASSIGNMENT, 2)) >= MIN_VALUE)
+    assigned = F.filter(matches(text, ASSIGNMENT), lambda m: _long_value(m["value"]))
 
     def of_kind(spans: Column, kind: int) -> Column:
         return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"),
@@ -111,11 +127,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     known = F.concat(of_kind(assigned, 0), of_kind(matches(text, ACCESS_KEY), 1),
                      of_kind(matches(text, HEXADECIMAL), 2))
-    step = docs.drop("secrets").withColumn("_known", known).withColumn(
-        "_random", F.filter(matches(text, CANDIDATE), lambda m: looks_secret(m["value"])))
-    fresh = F.filter("_random", lambda m: ~F.exists(
-        "_known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    return step.withColumn("secrets", F.array_sort(F.concat("_known", of_kind(fresh, 3)))).drop("_known", "_random")
+    step = docs.drop("secrets").withColumn("_known", known).withColumn("_rest", F.when(text.rlike(CANDIDATE), text))
+    for pattern, chosen in ((ASSIGNMENT, _long_value), (ACCESS_KEY, None), (HEXADECIMAL, None), (ALLOWED, None)):
+        step = step.withColumn("_rest", _blank(F.col("_rest"), pattern, *[chosen] * (chosen is not None)))
+    fresh = F.filter(matches(F.coalesce("_rest", F.lit("")), CANDIDATE), lambda m: looks_secret(m["value"]))
+    return (step.withColumn("_random", fresh)
+            .withColumn("secrets", F.array_sort(F.concat("_known", of_kind(F.col("_random"), 3))))
+            .drop("_known", "_rest", "_random"))
 
 
 def spans_text(spans: Column) -> Column:
