@@ -20,10 +20,13 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits per character that some window must reach, by the characters a string has:
-# (pattern, bits). The first class that matches counts; none means no secret.
+# (pattern, bits). The first class that matches counts; none means no secret. About
+# one in a hundred random keys of the window's length stays below the limit of its
+# class. Words joined by marks get close to random keys in one case, hence the last.
 CLASSES = (
-    (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 3.2),
-    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
+    (r"^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]+$", 2.9),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.6),
+    (r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.4),
     (r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])", 3.7),
 )
 MARKS = r"[^A-Za-z0-9]"
