@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +106,22 @@ def _context(data: np.ndarray, at: int, begin: int, end: int, length: int, seed:
     return (data[at:end].tobytes().ljust(length, b"\0"), data[begin:at][::-1].tobytes().ljust(length - seed, b"\0"))
 
 
+def _suffixes(rows: list[tuple]) -> pa.RecordBatch:
+    """Anchor rows for the sort, without those that an earlier one equals in all the text around.
+
+    All strings around such a row repeat. It goes on as a bare span, addressed by
+    its document, so a text of many documents doesn't fill up its anchors' groups.
+    """
+    first = {}
+    for _, *context, name, place in rows:
+        key = tuple(context)
+        first[key] = min(first.get(key, (name, place)), (name, place))
+    out = [row if first[row[1:5]] == row[5:] else (row[5], None, None, *row[3:]) for row in rows]
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, kinds)],
+                                      names=["anchor", "after", "before", "reach", "room", "doc_id", "place"])
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES) -> DataFrame:
     """Per document with repeats: doc_id and the byte spans (start, end) of its repeated strings; spans may overlap."""
     parts = blocks.partitions(docs.sparkSession)
@@ -137,24 +154,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
             yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(places[rows])], names=["doc_id", "place"])
 
     def cut(batches):
+        rows = []
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
             for name, marks, a, b in zip(batch["doc_id"].to_pylist(), batch["marks"].to_pylist(), offsets[:-1], offsets[1:]):
                 places, hashes, begins, ends = anchors(data[a:b], length, seed)
                 own = np.flatnonzero(np.isin(places, marks))
-                found = [_context(data[a:b], *x, length, seed) for x in zip(
-                    places[own].tolist(), begins[own].tolist(), ends[own].tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[own].view(np.int64)), pa.array([f[0] for f in found], pa.binary()),
-                    pa.array([f[1] for f in found], pa.binary()), pa.array((places - begins)[own].astype(np.int32)),
-                    pa.array((ends - places)[own].astype(np.int32)), pa.array([name] * len(own), pa.int64()),
-                    pa.array(places[own].astype(np.int32))],
-                    names=["anchor", "after", "before", "reach", "room", "doc_id", "place"])
+                for anchor, at, begin, end in zip(hashes[own].view(np.int64).tolist(), places[own].tolist(),
+                                                  begins[own].tolist(), ends[own].tolist()):
+                    rows.append((anchor, *_context(data[a:b], at, begin, end, length, seed), at - begin, end - at, name, at))
+                    if len(rows) >= SORT_ROWS:
+                        yield _suffixes(rows)
+                        rows = []
+        yield _suffixes(rows)
 
     def induce(batches):
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
+            bare = rows.filter(pc.is_null(rows["after"]))
+            if len(bare):
+                places = bare["place"].to_numpy()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bare["doc_id"].to_numpy()), pa.array(places - bare["reach"].to_numpy()),
+                    pa.array(places + bare["room"].to_numpy())], names=["doc_id", "start", "end"])
+            rows = rows.filter(pc.is_valid(rows["after"]))
             held = rows if held is None else pa.concat_tables([held, rows])
             if len(held) < SORT_ROWS:
                 continue
