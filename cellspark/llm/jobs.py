@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellspark.llm import decontamination, jaccard_join, language, packing, passages, quality, secrets, suffix_dedup, token_store, toxicity
+from cellspark.llm import (decontamination, fill_middle, jaccard_join, language, line_dedup, packing, passages, quality, secrets,
+                           suffix_dedup, token_store, toxicity)
 from cellspark.llm.samples import held_out
 from cellspark.llm.token_ids import default_tokenizer_path
 from cellspark.session import output_path
@@ -91,3 +92,16 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 100 bytes that occur earlier in the corpus."""
     cleaned = suffix_dedup.remove_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long lines that at least five documents share."""
+    cleaned = line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and ordered for fill-in-the-middle training, with digests of the output and of the text it restores."""
+    made = fill_middle.transform(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
