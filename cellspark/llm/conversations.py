@@ -187,8 +187,8 @@ def repair(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str
     turn_row = F.struct("turn", "role", "text", "seen", code.alias("code"))
     path = fresh_path(spark, "conversations")
     (rows.withColumn("seen", seen).groupBy("id", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"))
-     .agg(F.sort_array(F.collect_list(turn_row)).alias("rows"), F.min("turn").alias("low"), F.max("turn").alias("high"),
-          F.count_distinct("turn").alias("numbers")).write.parquet(path))
+     .agg(F.sort_array(F.collect_list(turn_row)).alias("rows"), F.min("turn").alias("low"), F.max("turn").alias("high"))
+     .withColumn("numbers", F.size(F.array_distinct(F.array_compact("rows.turn")))).write.parquet(path))
     blocks = spark.read.parquet(path)
 
     codes = F.array_join(F.transform("rows", lambda r: r["code"]), "").alias("codes")
