@@ -1,7 +1,9 @@
-"""Tree-ensemble regressors for SOH and capacity on Spark MLlib.
+"""Tree-ensemble regressors for SOH and capacity.
 
-A fitted regressor is a ``PipelineModel`` (mean imputation fitted on the
-training rows, vector assembly, boosted trees or a random forest) plus a
+Boosted trees are grown by :mod:`cellspark.operators.boosting`, many models in
+one go, and random forests by Spark MLlib. A fitted regressor is a
+``PipelineModel`` (mean imputation fitted on the training rows, vector
+assembly, boosted trees or a random forest) plus a
 metadata record: features, imputation means, importances, parameters,
 training history, output bounds and — when the model was trained on a
 cleaned table — the cleaning scaler, so that raw cycle tables can be scored
@@ -12,17 +14,18 @@ from __future__ import annotations
 
 import json
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellspark.functions.groups import present
-from cellspark.operators.splits import uniform_hash
+from cellspark.operators.boosting import FIT, STOP, TEST, grow_models, to_model
+from cellspark.operators.splits import uniform_hash, with_ranks
+from cellspark.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class RegressorSpec:
     step_size: float = 0.1
     max_depth: int = 5
     min_instances_per_node: int = 1
+    min_split: int = 2             # rows that a node needs to split
     subsample: float = 1.0
     feature_subset: str = "all"
     patience: int | None = None
@@ -44,61 +48,26 @@ class RegressorSpec:
 # Default settings of the four regressors.
 SOH_BOOSTED = RegressorSpec("boosted", 500, step_size=0.02, max_depth=8, min_instances_per_node=5,
                             subsample=0.8, feature_subset="0.8", patience=50)
-SOH_GBM = RegressorSpec("boosted", 300, step_size=0.05, max_depth=6, min_instances_per_node=5)
+SOH_GBM = RegressorSpec("boosted", 300, step_size=0.05, max_depth=6, min_split=5)
 SOH_FOREST = RegressorSpec("forest", 200, max_depth=12, min_instances_per_node=5, feature_subset="all",
                            bootstrap=True)
-CAPACITY_BOOSTED = RegressorSpec("boosted", 500, step_size=0.01, max_depth=6, min_instances_per_node=4,
+CAPACITY_BOOSTED = RegressorSpec("boosted", 500, step_size=0.01, max_depth=6, min_instances_per_node=4, min_split=5,
                                  subsample=0.8, patience=20, min_gain=1e-4)
 
 PRED = "prediction"
 
 
-def _estimator(spec: RegressorSpec, label: str, trees: int):
-    if spec.kind == "forest":
-        return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol=PRED,
-                                     numTrees=trees, maxDepth=spec.max_depth,
-                                     minInstancesPerNode=spec.min_instances_per_node,
-                                     featureSubsetStrategy=spec.feature_subset, bootstrap=spec.bootstrap,
-                                     subsamplingRate=spec.subsample, seed=spec.seed)
-    return GBTRegressor(labelCol=label, featuresCol="features", predictionCol=PRED, maxIter=trees,
-                        stepSize=spec.step_size, maxDepth=spec.max_depth,
-                        minInstancesPerNode=spec.min_instances_per_node, subsamplingRate=spec.subsample,
-                        featureSubsetStrategy=spec.feature_subset, seed=spec.seed)
-
-
-def _pipeline(features, spec, label, trees):
+def _forest(spec: RegressorSpec, label: str):
+    return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol=PRED, numTrees=spec.max_trees,
+                                 maxDepth=spec.max_depth, minInstancesPerNode=spec.min_instances_per_node,
+                                 featureSubsetStrategy=spec.feature_subset, bootstrap=spec.bootstrap,
+                                 subsamplingRate=spec.subsample, seed=spec.seed)
+
+
+def _preparation(features) -> Pipeline:
     imputed = [f"_imp_{c}" for c in features]
     return Pipeline(stages=[Imputer(inputCols=features, outputCols=imputed, strategy="mean"),
-                            VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-                            _estimator(spec, label, trees)])
-
-
-def _stopping_point(errors, patience: int, min_gain: float) -> int:
-    """Number of trees at the best validation error, stopping once
-    ``patience`` rounds pass without a gain larger than ``min_gain``."""
-    best, best_k, since = math.inf, 1, 0
-    for k, err in enumerate(errors, start=1):
-        if best - err > min_gain:
-            best, best_k, since = err, k, 0
-        else:
-            since += 1
-            if since >= patience:
-                break
-    return best_k
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The boosted model as it was after ``count`` trees."""
-    java = model._java_obj
-    gateway = spark.sparkContext._gateway
-    kept = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    trees, all_weights = java.trees(), java.treeWeights()
-    for i in range(count):
-        kept[i], weights[i] = trees[i], all_weights[i]
-    shorter = gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        java.uid(), kept, weights, java.numFeatures())
-    return GBTRegressionModel(java.copyValues(shorter, java.extractParamMap()))
+                            VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep")])
 
 
 class FittedRegressor:
@@ -159,37 +128,54 @@ def apply_scaler_meta(df: DataFrame, scaler) -> DataFrame:
     return out
 
 
+def _doubles(df: DataFrame, features, label: str) -> DataFrame:
+    return df.filter(F.col(label).isNotNull()).withColumns({c: F.col(c).cast("double") for c in features})
+
+
+def _row_id(df: DataFrame) -> F.Column:
+    """A number for each row: of its key where it has one, else of all its values."""
+    key = [c for c in ("battery_id", "cycle", "reading_id") if c in df.columns]
+    return F.xxhash64(*(key or df.columns))
+
+
+def _grow(prepared: DataFrame, features, label: str, spec: RegressorSpec, roles: F.Column):
+    shared_dir(prepared.sparkSession)
+    return grow_models(prepared, [f"_imp_{c}" for c in features], label, roles, spec, _row_id(prepared))
+
+
 def fit_regressor(train: DataFrame, features, label: str, spec: RegressorSpec, validation: DataFrame | None = None,
-                  lower: float | None = None, upper: float | None = None, scaler=None) -> FittedRegressor:
+                  lower: float | None = None, upper: float | None = None, scaler=None,
+                  folds: F.Column | None = None) -> FittedRegressor:
     """Fit on training rows (rows without a label are dropped).
 
     With ``spec.patience`` and validation rows, boosting ends once the
     validation error has not improved for that many trees, and the trees up to
-    the best one are kept. Since the same rows and seed give the same first
-    trees, a short run is tried before the full one.
+    the best one are kept. ``folds`` (see ``fold_roles``) adds cross-validation
+    models that grow in the same passes; their errors are in ``fold_errors``.
     """
     feats = present(train.columns, list(features))
-    rows = train.filter(F.col(label).isNotNull())
-    rows = rows.withColumns({c: F.col(c).cast("double") for c in feats}).persist()
-    history = []
-    trees = spec.max_trees
-    held = None
-    if spec.kind == "boosted" and spec.patience and validation is not None:
-        held = validation.filter(F.col(label).isNotNull()).withColumns({c: F.col(c).cast("double") for c in feats})
-    if held is None or held.isEmpty():
-        model = _pipeline(feats, spec, label, trees).fit(rows)
+    rows = _doubles(train, feats, label)
+    if spec.kind == "forest":
+        rows = rows.persist()
+        model, history, trees, fold_errors = Pipeline(stages=[*_preparation(feats).getStages(), _forest(spec, label)]).fit(rows), [], spec.max_trees, []
+        rows.unpersist()
     else:
-        for grown in sorted({min(3 * spec.patience, trees), trees}):
-            model = _pipeline(feats, spec, label, grown).fit(rows)
-            prepared = model.stages[1].transform(model.stages[0].transform(held))
-            errors = list(model.stages[-1].evaluateEachIteration(prepared, "squared"))
-            best = _stopping_point(errors, spec.patience, spec.min_gain)
-            if best + spec.patience <= grown:
-                break
-        history = [math.sqrt(e) for e in errors]
-        trees = best
-        model = PipelineModel([*model.stages[:-1], _first_trees(rows.sparkSession, model.stages[-1], best)])
-    rows.unpersist()
+        prepare = _preparation(feats).fit(rows)
+        both = rows.withColumn("_part", F.lit(FIT))
+        if spec.patience and validation is not None:
+            both = both.unionByName(_doubles(validation, feats, label).withColumn("_part", F.lit(STOP)), allowMissingColumns=True)
+        roles = F.array(F.struct(F.lit(0).alias("model"), F.col("_part").alias("part")))
+        if folds is not None:
+            roles = F.concat(roles, F.coalesce(folds, F.array().cast("array<struct<model: int, part: int>>")))
+        grown, means, edges = _grow(prepare.transform(both), feats, label, spec, roles)
+        if not means:
+            raise ValueError(f"no training row has a value for {label}")
+        boosted = to_model(grown, 0, means[0], edges, spec.step_size, {"featuresCol": "features", "labelCol": label, "predictionCol": PRED,
+                                                                      "maxDepth": spec.max_depth, "stepSize": spec.step_size})
+        model, trees = PipelineModel([*prepare.stages, boosted]), boosted.getNumTrees
+        errors = grown.where("model = 0 AND error IS NOT NULL").orderBy("tree").select("error").collect()
+        history = [math.sqrt(r[0]) for r in errors]
+        fold_errors = model_errors(grown.where("model > 0"))
     imputer = model.stages[0]
     means = {c: float(v) if v is not None else None
              for c, v in zip(feats, imputer.surrogateDF.first().asDict().values())}
@@ -199,7 +185,19 @@ def fit_regressor(train: DataFrame, features, label: str, spec: RegressorSpec, v
     meta = {"features": feats, "label": label, "imputation_means": means,
             "importances": dict(zip(feats, importances)), "params": asdict(replace(spec, max_trees=trees)),
             "history": history, "lower": lower, "upper": upper, "scaler": scaler}
-    return FittedRegressor(model, meta)
+    fitted = FittedRegressor(model, meta)
+    fitted.fold_errors = fold_errors
+    return fitted
+
+
+def model_errors(grown: DataFrame) -> list[tuple]:
+    """(model, rows fitted, their RMSE, rows tested, their RMSE) of each model; its stopping rows count as fitted."""
+    out = []
+    for model, n, squares in sorted(grown.where("tree = -1").select("model", "part_rows", "part_squares").collect()):
+        fit, test = n[FIT] + n[STOP], n[TEST]
+        out.append((model, fit, math.sqrt((squares[FIT] + squares[STOP]) / fit) if fit else None,
+                    test, math.sqrt(squares[TEST] / test) if test else None))
+    return out
 
 
 def rmse(pred: DataFrame, label: str, col: str = "pred") -> tuple[int, float | None]:
@@ -210,87 +208,81 @@ def rmse(pred: DataFrame, label: str, col: str = "pred") -> tuple[int, float | N
 
 def contiguous_folds(table: DataFrame, k: int = 5, col: str = "fold") -> DataFrame:
     """Per battery, rows in cycle order cut into ``k`` contiguous, near-equal
-    parts (earlier parts larger), numbered ``0..k-1``."""
-    w = Window.partitionBy("battery_id").orderBy("cycle")
-    n = F.count(F.lit(1)).over(Window.partitionBy("battery_id"))
-    r = F.row_number().over(w) - 1
-    base = F.floor(n / k)
-    extra = n % k
-    big = extra * (base + 1)
-    fold = F.when(r < big, F.floor(r / (base + 1))).otherwise(extra + F.floor((r - big) / F.greatest(base, F.lit(1))))
-    return table.withColumn(col, fold.cast("int"))
-
-
-def _fit_with_holdout(rows: DataFrame, features, label: str, spec: RegressorSpec) -> FittedRegressor:
-    """Fit with the model's own stopping rule, watched on a seeded tenth of the rows."""
-    if not spec.patience:
-        return fit_regressor(rows, features, label, spec)
-    held = uniform_hash(7, "battery_id", "cycle") < 0.1
-    return fit_regressor(rows.filter(~held), features, label, spec, validation=rows.filter(held))
-
-
-def _parallel(tasks, parallelism: int):
-    """Run independent fits concurrently; each submits its own Spark jobs."""
-    if parallelism <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
-def cross_validate(spark: SparkSession, train: DataFrame, features, label: str, spec: RegressorSpec,
-                   k: int = 5, parallelism: int = 5) -> DataFrame:
-    """RMSE on each held-out contiguous fold, plus fold -1 with the mean RMSE
-    and the population deviation of the fold RMSEs. The fold fits are
-    independent and run concurrently."""
-    folded = contiguous_folds(train.filter(F.col(label).isNotNull()), k).persist()
-
-    def one(f):
-        def run():
-            model = _fit_with_holdout(folded.filter(F.col("fold") != f), features, label, spec)
-            n, err = rmse(model.transform(folded.filter(F.col("fold") == f)), label)
-            return f, n, err
-        return run
-
-    rows = _parallel([one(f) for f in range(k)], parallelism)
-    folded.unpersist()
-    errs = [e for _, _, e in rows if e is not None]
+    parts (earlier parts larger), numbered ``0..k-1``. Adds ``_rank`` and ``_n`` too."""
+    r, size = F.col("_rank") - 1, F.floor(F.col("_n") / k)
+    extra = F.col("_n") % k
+    big = extra * (size + 1)
+    fold = F.when(r < big, F.floor(r / (size + 1))).otherwise(extra + F.floor((r - big) / F.greatest(size, F.lit(1))))
+    return with_ranks(table).withColumn(col, fold.cast("int"))
+
+
+def fold_roles(spec: RegressorSpec, k: int = 5, fractions=(1.0,), first_model: int = 1) -> F.Column:
+    """What a row of ``contiguous_folds`` is to the model of each fraction and fold.
+
+    The fold itself tests. Of the battery's other rows, the first ``fraction`` in
+    cycle order fit the model; if it stops early, a seeded tenth of them decides when.
+    """
+    n, rank, own = F.col("_n"), F.col("_rank"), F.col("fold")
+    part = F.lit(FIT) if not spec.patience else F.when(uniform_hash(7, "battery_id", "cycle") < 0.1, STOP).otherwise(FIT)
+    roles = []
+    for i, fraction in enumerate(fractions):
+        for f in range(k):
+            size = F.floor(n / k) + F.when(F.lit(f) < n % k, 1).otherwise(0)
+            place = rank - F.when(own > f, size).otherwise(0)
+            role = F.when(own == f, TEST).when(place <= F.ceil(F.lit(float(fraction)) * (n - size)), part)
+            roles.append(F.when(role.isNotNull(), F.struct(F.lit(first_model + i * k + f).alias("model"), role.alias("part"))))
+    return F.array_compact(F.array(*roles))
+
+
+def fold_summary(errors: list[tuple]) -> tuple[float | None, float | None]:
+    """Mean and population deviation of the folds' test RMSEs."""
+    errs = [e[4] for e in errors if e[4] is not None]
     mean = sum(errs) / len(errs) if errs else None
-    std = math.sqrt(sum((e - mean) ** 2 for e in errs) / len(errs)) if errs else None
-    data = [(f, n, e, None) for f, n, e in rows] + [(-1, sum(n for _, n, _ in rows), mean, std)]
+    return mean, math.sqrt(sum((e - mean) ** 2 for e in errs) / len(errs)) if errs else None
+
+
+def _fold_models(train: DataFrame, features, label: str, spec: RegressorSpec, k: int, fractions) -> list[tuple]:
+    """Errors of the models of all fractions and folds."""
+    feats = present(train.columns, list(features))
+    folded = contiguous_folds(_doubles(train, feats, label), k)
+    if spec.kind != "forest":
+        prepared = _preparation(feats).fit(folded).transform(folded)
+        return model_errors(_grow(prepared, feats, label, spec, fold_roles(spec, k, fractions))[0])
+    out, folded = [], folded.withColumn("_roles", fold_roles(spec, k, fractions)).persist()
+    for number in range(1, k * len(fractions) + 1):
+        part = F.element_at(F.filter("_roles", lambda r: r["model"] == number), 1)["part"]
+        own = folded.withColumn("_part", F.when(F.size(F.filter("_roles", lambda r: r["model"] == number)) > 0, part))
+        fit = own.filter(F.col("_part") == FIT)
+        model = fit_regressor(fit, feats, label, spec)
+        out.append((number, *rmse(model.transform(fit), label), *rmse(model.transform(own.filter(F.col("_part") == TEST)), label)))
+    folded.unpersist()
+    return out
+
+
+def cross_validate(spark: SparkSession, train: DataFrame, features, label: str, spec: RegressorSpec, k: int = 5) -> DataFrame:
+    """RMSE on each held-out contiguous fold, plus fold -1 with the mean RMSE
+    and the population deviation of the fold RMSEs."""
+    errors = _fold_models(train, features, label, spec, k, [1.0])
+    data = [(model - 1, n, err, None) for model, _, _, n, err in errors]
+    data.append((-1, sum(row[1] for row in data), *fold_summary(errors)))
     return spark.createDataFrame(data, "fold int, n bigint, rmse double, rmse_std double")
 
 
-def learning_curve(spark: SparkSession, train: DataFrame, features, label: str, spec: RegressorSpec,
-                   k: int = 5, fractions=None, parallelism: int = 5) -> DataFrame:
+def learning_curve(spark: SparkSession, train: DataFrame, features, label: str, spec: RegressorSpec, k: int = 5,
+                   fractions=None) -> DataFrame:
     """Mean train and validation RMSE when fitting on the first fraction of
-    each fold complement.
-
-    "First" is per battery in cycle order, so the subset keeps every battery
-    and is chosen by a window per battery rather than one global ordering.
-    The fits are independent and run concurrently.
-    """
+    each fold complement, taken per battery in cycle order."""
     fractions = fractions or [round(0.1 * i, 1) for i in range(1, 11)]
-    folded = contiguous_folds(train.filter(F.col(label).isNotNull()), k).persist()
-
-    def one(frac, f):
-        def run():
-            rest = folded.filter(F.col("fold") != f)
-            w = Window.partitionBy("battery_id").orderBy("cycle")
-            n_b = F.count(F.lit(1)).over(Window.partitionBy("battery_id"))
-            part = rest.withColumn("_keep", F.row_number().over(w) <= F.ceil(F.lit(frac) * n_b)) \
-                .filter("_keep").drop("_keep")
-            model = _fit_with_holdout(part, features, label, spec)
-            n_fit, err_fit = rmse(model.transform(part), label)
-            return frac, n_fit, err_fit, rmse(model.transform(folded.filter(F.col("fold") == f)), label)[1]
-        return run
-
-    results = _parallel([one(frac, f) for frac in fractions for f in range(k)], parallelism)
-    folded.unpersist()
+    errors = _fold_models(train, features, label, spec, k, fractions)
     out = []
-    for frac in fractions:
-        mine = [r for r in results if r[0] == frac]
-        out.append((float(frac), sum(r[1] for r in mine) / len(mine), sum(r[2] for r in mine) / len(mine),
-                    sum(r[3] for r in mine) / len(mine)))
+    for i, fraction in enumerate(fractions):
+        mine = [e for e in errors if (e[0] - 1) // k == i]
+
+        def mean(column):
+            values = [e[column] for e in mine if e[column] is not None]
+            return sum(values) / len(values) if values else None
+
+        out.append((float(fraction), mean(1), mean(2), mean(4)))
     return spark.createDataFrame(out, "train_fraction double, train_size double, train_rmse double, "
                                       "validation_rmse double")
 

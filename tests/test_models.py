@@ -1,9 +1,11 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from cellspark.operators import regression as rg
+from cellspark.operators import boosting, regression as rg
 
 
 @pytest.fixture(scope="module")
@@ -69,20 +71,58 @@ def test_cross_validation_and_learning_curve_shapes(spark, toy):
     assert len(lc) == 2 and lc.train_size.is_monotonic_increasing
 
 
-def test_stopping_point_waits_for_patience():
-    errs = [5, 4, 3, 3.5, 3.2, 3.1, 2.0, 2.5, 2.6, 2.7]
-    assert rg._stopping_point(errs, patience=3, min_gain=0.0) == 3
-    assert rg._stopping_point(errs, patience=4, min_gain=0.0) == 7
-
-
 def test_stopped_model_equals_a_run_of_that_many_trees(spark, toy, tmp_path):
-    spec = rg.RegressorSpec("boosted", 12, step_size=0.9, max_depth=4, subsample=0.8, patience=2)
-    train = toy.filter("battery_id < 4").coalesce(1)
-    stopped = rg.fit_regressor(train, FEATURES, "SOH", spec, validation=toy.filter("battery_id >= 4"))
+    spec = rg.RegressorSpec("boosted", 40, step_size=0.9, max_depth=4, subsample=0.8, patience=2)
+    train, test = toy.filter("battery_id < 4"), toy.filter("battery_id >= 4")
+    stopped = rg.fit_regressor(train, FEATURES, "SOH", spec, validation=test)
     count = stopped.meta["params"]["max_trees"]
-    assert stopped.model.stages[-1].getNumTrees == count < 12
+    assert stopped.model.stages[-1].getNumTrees == count < 40
+    best = min(stopped.meta["history"])
+    assert stopped.meta["history"].index(best) == count - 1
+    assert rg.rmse(stopped.transform(test), "SOH")[1] == pytest.approx(best, abs=1e-4)
     stopped.save(str(tmp_path / "m"))
     again = rg.FittedRegressor.load(spark, str(tmp_path / "m"))
-    short = rg.fit_regressor(train, FEATURES, "SOH", replace(spec, max_trees=count, patience=None))
+    short = rg.fit_regressor(train.repartition(5), FEATURES, "SOH", replace(spec, max_trees=count, patience=1000), validation=test)
     scores = [m.transform(toy).orderBy("battery_id", "cycle").toPandas().pred.tolist() for m in (stopped, again, short)]
     assert scores[0] == scores[1] == scores[2]
+
+
+def test_fold_model_equals_one_trained_alone(spark, toy):
+    spec = rg.RegressorSpec("boosted", 8, step_size=0.5, max_depth=3, subsample=0.8, feature_subset="0.7")
+    folded = rg.contiguous_folds(toy.na.fill(0.0))
+    errors = rg.cross_validate(spark, toy.na.fill(0.0), FEATURES, "SOH", spec).filter("fold = 2").first()
+    # The bins come from all rows, so the model trained alone gets the other rows as rows to test on.
+    grown, means, edges = boosting.grow_models(
+        folded, FEATURES, "SOH", F.array(F.struct(F.lit(0).alias("model"), F.when(F.col("fold") == 2, 2).otherwise(0).alias("part"))),
+        spec, F.xxhash64("battery_id", "cycle"))
+    alone = rg.model_errors(grown)[0]
+    assert (alone[3], alone[4]) == (errors.n, errors.rmse)
+    model = boosting.to_model(grown, 0, means[0], edges, spec.step_size, {"featuresCol": "features", "predictionCol": "pred"})
+    scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(folded.filter("fold = 2")))
+    assert rg.rmse(scored, "SOH")[1] == pytest.approx(errors.rmse, abs=1e-4)
+
+
+def test_trees_are_the_same_when_rows_stay_spread_out(spark, toy, monkeypatch):
+    spec = rg.RegressorSpec("boosted", 5, step_size=0.5, max_depth=3, subsample=0.8, patience=2)
+    folded = rg.contiguous_folds(toy.na.fill(0.0)).repartition(4)
+
+    def grow():
+        grown, _, _ = boosting.grow_models(folded, FEATURES, "SOH", rg.fold_roles(spec, 5, [0.5, 1.0]), spec, F.xxhash64("battery_id", "cycle"))
+        return sorted(map(str, grown.collect()))
+
+    in_tasks = grow()
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 0)
+    monkeypatch.setattr(boosting, "REFRESH_TREES", 2)
+    assert grow() == in_tasks and len(in_tasks) > 20
+
+
+def test_best_split_equals_trying_all(spark):
+    draw = np.random.default_rng(3)
+    for _ in range(50):
+        bins, residuals = draw.integers(0, 6, (40, 3)).astype(np.uint8), draw.integers(-50, 50, 40).astype(float)
+        counts, sums = boosting.histograms(bins, residuals, np.zeros(40, int), [0])
+        rows, total, gain, feature, cut, left, left_total = boosting.best_splits(counts, sums, np.ones(3, bool), 5)[0]
+        best = max((residuals[m].sum() ** 2 / m.sum() + residuals[~m].sum() ** 2 / (~m).sum(), -f, -c)
+                   for f in range(3) for c in range(6) for m in [bins[:, f] <= c] if min(m.sum(), (~m).sum()) >= 5)
+        assert (rows, total, feature, cut) == (40, residuals.sum(), -best[1], -best[2])
+        assert gain == pytest.approx(best[0] - total ** 2 / 40)
