@@ -6,10 +6,10 @@ Here the exact answer is reached in two distributed passes instead:
 
 1. ``percentile_approx`` (rank error at most ``n / accuracy``) brackets each
    wanted rank between two values, together with the group size;
-2. one aggregation counts the values below each bracket and gathers only the
-   values inside it (about ``4 n / accuracy`` per quantile, a bounded share of
-   the data), sorted, so the order statistics on either side of the wanted
-   rank are read off directly.
+2. one aggregation counts the values below each bracket, and inside it how
+   often each distinct value occurs (about ``4 n / accuracy`` of them at most);
+   running sums of those counts lead to the order statistics on either side of
+   the wanted rank, and only these two values per quantile are collected.
 
 A bracket that misses (it cannot under the approximate guarantee) is
 detected from the counts and widened before the slice is ranked. Results use
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,44 +137,51 @@ def _attempt(values: DataFrame, probs, groups, accuracy, margin):
             lows.append(lo_v)
             highs.append(hi_v)
         keyed[tuple(r[g] for g in groups)] = (n, lows, highs, [p * (n - 1) for p in probs])
-    # One CASE maps a row's group to its position; bracket values are then
-    # read from literal arrays by that position.
+    # One CASE maps a row's group to its position; bracket values and ranks are
+    # then read from literal arrays by that position.
     order = list(keyed)
-    key_col = F.struct(*[F.col(g) for g in groups])
     idx = F.lit(None).cast("int")
     for j, key in enumerate(order):
-        idx = F.when(key_col == F.struct(*[F.lit(x) for x in key]), F.lit(j + 1)).otherwise(idx)
-    staged = values.withColumn("_gi", idx)
-
-    def lookup(pick):
-        return F.element_at(F.array(*[F.lit(float(pick(keyed[key]))) for key in order]), F.col("_gi"))
-
+        idx = F.when(_same(groups, key), F.lit(j + 1)).otherwise(idx)
     v = F.col("value")
-    aggs = []
-    for i in range(k):
-        lo = lookup(lambda e, i=i: e[1][i])
-        hi = lookup(lambda e, i=i: e[2][i])
-        aggs.append(F.count_if(v < lo).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"_slice{i}"))
-    values = staged
-    result = {tuple(r[g] for g in groups): r for r in values.groupBy(*groups).agg(*aggs).collect()}
+
+    def lookup(pick, i):
+        return F.element_at(F.array(*[F.lit(float(pick(keyed[key][1:], i))) for key in order]), F.col("_gi"))
+
+    inside = [F.when(v <= lookup(lambda e, i: e[1][i], i), F.struct(
+        F.lit(i).alias("i"), F.when(v >= lookup(lambda e, i: e[0][i], i), v).alias("value"))) for i in range(k)]
+    # values below a bracket share its NULL row
+    counts = (values.withColumn("_gi", idx).select("_gi", F.inline(F.array_compact(F.array(*inside))))
+              .groupBy("_gi", "i", "value").agg(F.count(F.lit(1)).alias("times")))
+    by_value = Window.partitionBy("_gi", "i").orderBy(F.asc_nulls_first("value"))
+    reached = F.sum("times").over(by_value)
+    ranks = F.array(*[F.array(*[F.lit(float(keyed[key][3][i])) for i in range(k)]) for key in order])
+    rank = F.element_at(F.element_at(ranks, F.col("_gi")), F.col("i") + 1)
+    found = (counts.withColumns({"_upto": reached, "_rank": rank}).groupBy("_gi", "i").agg(
+        F.max(F.when(v.isNull(), F.col("_upto") > F.floor("_rank"))).alias("missed"),
+        F.min(F.when(F.col("_upto") > F.floor("_rank"), v)).alias("low"),
+        F.min(F.when(F.col("_upto") > F.ceil("_rank"), v)).alias("high")).collect())
+    result = {(r["_gi"], r["i"]): r for r in found}
     out = []
-    for key, (n, _, _, positions) in keyed.items():
-        r = result[key]
+    for j, key in enumerate(order, start=1):
         row = dict(zip(groups, key))
-        row["n"] = n
+        row["n"] = keyed[key][0]
         for i in range(k):
-            pos = positions[i]
-            below, sl = r[f"_below{i}"], r[f"_slice{i}"]
-            lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-            if below > lo_rank or below + len(sl) <= hi_rank:
+            r, pos = result.get((j, i)), keyed[key][3][i]
+            if r is None or r["missed"] or r["low"] is None or r["high"] is None:
                 return None
-            v1, v2 = sl[lo_rank - below], sl[hi_rank - below]
-            row[f"q{i}"] = v1 + (pos - lo_rank) * (v2 - v1)
+            row[f"q{i}"] = r["low"] + (pos - math.floor(pos)) * (r["high"] - r["low"])
         out.append(row)
     return out
 
 
+def _same(groups, key) -> F.Column:
+    same = F.lit(True)
+    for column, value in zip(groups, key):
+        same = same & F.col(column).eqNullSafe(F.lit(value))
+    return same
+
+
 def column_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Exact quantiles of each column of a table, pooled over all rows.
 

@@ -30,3 +30,10 @@ def test_column_quantiles_pooled(spark):
     got = column_quantiles(df, ["x", "y"], [0.25, 0.5])
     assert got["x"] == [interpolated(pdf.x.tolist(), 0.25), interpolated(pdf.x.tolist(), 0.5)]
     assert got["y"] == [None, None]
+
+
+def test_a_million_rows_of_three_values(spark):
+    """Rounded values make brackets full of equal rows; only counts of them leave a task."""
+    long = spark.range(1_000_000).selectExpr("cast(id % 3 as double) value", "id % 2 = 0 as even")
+    rows = {r.even: r for r in exact_quantiles(long, [0.1, 0.5, 0.9], ["even"]).collect()}
+    assert all((r.n, r.q0, r.q1, r.q2) == (500_000, 0.0, 1.0, 2.0) for r in rows.values())
