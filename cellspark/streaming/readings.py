@@ -1,53 +1,90 @@
-"""Streaming acceptance of live readings and alerting.
-
-Acceptance policy: readings of a battery are taken in (event_time,
-reading_id) order; a reading at or before the last accepted reading of its
-battery — a redelivery or a late arrival — is dropped. The last accepted
-position per battery is kept in ``applyInPandasWithState`` state, so a
-restart from the checkpoint never emits a reading twice. Within a
-micro-batch, all of a battery's readings are gathered, sorted and
-de-duplicated before the rule is applied.
+"""Streaming acceptance of live readings, their features and alerts.
+
+Readings are taken in order of arrival. One that is not later, by (event_time,
+reading_id), than the last accepted reading of its battery is a redelivery or a
+late arrival and is dropped. So the result depends on the order of the feed, not
+on how it is cut into micro-batches. State holds each battery's last accepted
+readings, as many as a feature looks back on, and a restart from the checkpoint
+goes on from there.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from cellspark.functions.halo import CHUNK, HALO
 from cellspark.operators import live
 from cellspark.session import ship_package
 from cellspark.sources.telemetry import READING_MEASURES, READING_SCHEMA, normalise_measures
 
-ACCEPT_STATE = "last_time_us long, last_id long"
+COLUMNS = [f.name for f in READING_SCHEMA.fields]
+LOOK_BACK = live.HISTORY - 1
+WITH_HALO = StructType([*READING_SCHEMA.fields, StructField(HALO, BooleanType())])
+
+
+def accept_in_order(readings: pd.DataFrame, last: tuple | None) -> pd.DataFrame:
+    """One battery's readings that are later than all accepted before them, in order of arrival."""
+    ordered = readings.sort_values(["received_at", "event_time", "reading_id"], kind="stable")
+    kept = []
+    for at, position in enumerate(zip(ordered["event_time"], ordered["reading_id"])):
+        if last is None or position > last:
+            kept.append(at)
+            last = position
+    return ordered.iloc[kept]
 
 
 def _accept(key, batches, state):
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.drop_duplicates(subset=["reading_id"])
-    pdf["_t"] = pdf["event_time"].values.astype("datetime64[us]").astype("int64")
-    pdf = pdf.sort_values(["_t", "reading_id"])
-    last_t, last_id = state.get if state.exists else (None, None)
-    if last_t is not None:
-        later = (pdf["_t"] > last_t) | ((pdf["_t"] == last_t) & (pdf["reading_id"] > last_id))
-        pdf = pdf[later]
-    if pdf.empty:
+    before = pickle.loads(state.get[0]) if state.exists else None
+    new = pd.concat(list(batches), ignore_index=True)[COLUMNS]
+    last = None if before is None else (before["event_time"].iloc[-1], before["reading_id"].iloc[-1])
+    accepted = accept_in_order(new, last)
+    if accepted.empty:
         return
-    tail = pdf.iloc[-1]
-    state.update((int(tail["_t"]), int(tail["reading_id"])))
-    yield pdf[[f.name for f in READING_SCHEMA.fields]]
+    known = accepted if before is None else pd.concat([before, accepted], ignore_index=True)
+    state.update((pickle.dumps(known.tail(LOOK_BACK).reset_index(drop=True)),))
+    if before is not None:
+        yield before.assign(**{HALO: True})
+    yield accepted.assign(**{HALO: False})
 
 
-def accepted_readings(stream: DataFrame) -> DataFrame:
-    """The accepted readings of a readings stream (NaN read as NULL)."""
+def with_history(stream: DataFrame) -> DataFrame:
+    """The accepted readings of a stream (NaN read as NULL), each batch with the
+    up to 19 readings before it, which are marked in ``_halo``."""
     ship_package(stream.sparkSession)
     clean = normalise_measures(stream, READING_MEASURES)
     return clean.groupBy("battery_id").applyInPandasWithState(
-        _accept, READING_SCHEMA, ACCEPT_STATE, "append", GroupStateTimeout.NoTimeout)
+        _accept, WITH_HALO, "readings binary", "append", GroupStateTimeout.NoTimeout)
+
+
+def accepted_readings(stream: DataFrame) -> DataFrame:
+    return with_history(stream).filter(~F.col(HALO)).drop(HALO)
+
+
+def _source(spark: SparkSession, source_dir: str, max_files: int) -> DataFrame:
+    return spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+
+
+def run_live_features(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+                      max_files_per_trigger: int = 1) -> DataFrame:
+    """Append the 88 live features of every accepted reading to the table at ``sink_dir``.
+
+    Runs until the files in ``source_dir`` are consumed. Each micro-batch has a
+    folder of its own, which a batch repeated after a stop writes again, so that
+    every reading is there once.
+    """
+    def features(batch: DataFrame, number: int) -> None:
+        made = live.chunked_feature_vector(batch.withColumn(CHUNK, F.lit(0)))
+        made.write.mode("overwrite").parquet(f"{sink_dir}/batch={number}")
+
+    (with_history(_source(spark, source_dir, max_files_per_trigger)).writeStream.foreachBatch(features)
+     .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(sink_dir).drop("batch")
 
 
 ALERT_COLUMNS = ["reading_id", "battery_id", "event_time", "warnings", "capacity_status", "recommendations"]
@@ -70,9 +107,7 @@ def run_reading_alerts(spark: SparkSession, source_dir: str, sink_dir: str, chec
     Re-running with the same checkpoint resumes where the last run stopped;
     the file sink's commit log keeps every accepted reading exactly once.
     """
-    stream = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
-    alerts = alert_columns(accepted_readings(stream))
+    alerts = alert_columns(accepted_readings(_source(spark, source_dir, max_files_per_trigger)))
     query = (alerts.writeStream.format("parquet").option("path", sink_dir)
              .option("checkpointLocation", checkpoint_dir).outputMode("append")
              .trigger(availableNow=True).start())
