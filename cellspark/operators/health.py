@@ -120,6 +120,30 @@ def fleet_attention_list(cycle_table: DataFrame) -> DataFrame:
                          "cycles", "fade_per_cycle", "min_soh")
 
 
+def replacement_forecast(cycle_table: DataFrame, cycle_starts: DataFrame) -> DataFrame:
+    """When each battery's SOH line reaches the warning and the critical level.
+
+    ``cycle_starts`` has ``started_at`` for each (battery_id, cycle). Cycles become
+    days at the battery's own pace, from its first cycle to its last. A battery
+    without a line has NULLs, one that doesn't fade has no ``cycles_left``.
+    """
+    trend = _with_trend(cycle_table.select("battery_id", "cycle", "SOH"), 1.96)
+    lines = trend.groupBy("battery_id").agg(F.max("cycle").alias("last_cycle"), F.min("cycle").alias("_first"), F.max("slope").alias("slope"),
+                                            F.max("_xbar").alias("_xbar"), F.max("_ybar").alias("_ybar"))
+    starts = cycle_starts.groupBy("battery_id").agg(
+        F.min_by("started_at", "cycle").alias("_from"), F.max_by("started_at", "cycle").alias("_to"),
+        (F.max("cycle") - F.min("cycle")).alias("_cycles"))
+    days = (F.unix_micros("_to") - F.unix_micros("_from")) / 86400e6
+    fitted = F.col("_ybar") + F.col("slope") * (F.col("last_cycle") - F.col("_xbar"))
+    levels = F.array(*[F.struct(F.lit(n).alias("level"), F.lit(v).alias("limit")) for n, v in (("warning", WARNING_SOH), ("critical", CRITICAL_SOH))])
+    each = (lines.join(starts, "battery_id", "left").withColumns({"fitted_soh": fitted, "_pace": div(days, F.col("_cycles"))})
+            .select("*", F.inline(levels)))
+    left = (F.when(F.col("fitted_soh") < F.col("limit"), 0.0)
+            .when(F.col("slope") <= -1e-9, (F.col("fitted_soh") - F.col("limit")) / -F.col("slope")))
+    return each.withColumn("cycles_left", left).select("battery_id", "level", "last_cycle", "fitted_soh", "cycles_left",
+                                                       (F.col("cycles_left") * F.col("_pace")).alias("days_left"))
+
+
 def capacity_temperature_fit(summary: DataFrame) -> DataFrame:
     """Per battery, least-squares line of cycle-mean capacity on cycle-mean
     temperature over cycles where both exist (one exchange on battery_id)."""

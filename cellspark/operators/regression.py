@@ -128,6 +128,20 @@ def apply_scaler_meta(df: DataFrame, scaler) -> DataFrame:
     return out
 
 
+def model_inputs(table: DataFrame, features, target: str, keys=("battery_id", "cycle")) -> DataFrame:
+    """Keys, the listed features that the table has, each once, and the target, all unchanged.
+
+    Raises ValueError, before anything is computed, if the target or every feature is absent.
+    """
+    wanted = [c for c in dict.fromkeys(features) if c != target and c not in keys]
+    found = present(table.columns, wanted)
+    if target not in table.columns:
+        raise ValueError(f"the table has no target column {target!r}")
+    if not found:
+        raise ValueError(f"the table has none of the features {wanted}")
+    return table.select(*keys, *found, target)
+
+
 def _doubles(df: DataFrame, features, label: str) -> DataFrame:
     return df.filter(F.col(label).isNotNull()).withColumns({c: F.col(c).cast("double") for c in features})
 
@@ -153,7 +167,7 @@ def fit_regressor(train: DataFrame, features, label: str, spec: RegressorSpec, v
     the best one are kept. ``folds`` (see ``fold_roles``) adds cross-validation
     models that grow in the same passes; their errors are in ``fold_errors``.
     """
-    feats = present(train.columns, list(features))
+    feats = model_inputs(train, features, label, keys=()).columns[:-1]
     rows = _doubles(train, feats, label)
     if spec.kind == "forest":
         rows = rows.persist()

@@ -83,5 +83,10 @@ def cleaned_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return preprocess(spark, cycle_table(spark, data_dir), out_dir)[0]
 
 
+def preprocess_stored(spark: SparkSession, path: str, types, out_dir: str | None = None) -> DataFrame:
+    """Clean a cycle table that is stored as CSV files."""
+    return preprocess(spark, sinks.read_cycle_table(spark, path, types), out_dir or fresh_path(spark, "preprocess"))[0]
+
+
 def preprocess_cycles(spark, data_dir):
     return cleaned_table(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellspark.operators import cycles, health, splits
 from cellspark.plans.cycle_jobs import samples
@@ -59,3 +60,10 @@ def attach_labels(spark, data_dir):
     return (table.join(verdicts, ["battery_id", "cycle"], "left")
             .select("battery_id", "cycle", "known", "labeled_at",
                     F.coalesce("n_verdicts", F.lit(0)).cast("bigint").alias("n_verdicts")))
+
+
+def replacement_forecast(spark, data_dir):
+    """When to replace each battery, in cycles and days."""
+    logged = samples(spark, data_dir)
+    starts = logged.groupBy("battery_id", "cycle").agg(F.min("event_time").alias("started_at"))
+    return health.replacement_forecast(cycles.cycle_table(logged), starts)

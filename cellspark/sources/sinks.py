@@ -13,6 +13,7 @@ from typing import TypeVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -37,12 +38,19 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A headered CSV with an open set of columns (schema inferred unless given)."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+def read_cycle_table(spark: SparkSession, path: str, types: StructType) -> DataFrame:
+    """A cycle table stored as headered CSV, bound by column names in any order.
+
+    ``types`` gives the known columns' types. Others are kept as text, and known
+    ones that the file lacks stay absent; but cleaning and training need cycle,
+    SOH and capacity, so a file without one of them is refused.
+    """
+    stored = spark.read.option("header", True).csv(path)
+    missing = [c for c in ("cycle", "SOH", "capacity") if c not in stored.columns]
+    if missing:
+        raise ValueError(f"the cycle table at {path} lacks {', '.join(missing)}")
+    known = {f.name: f.dataType for f in types.fields}
+    return stored.select(*[F.col(f"`{c}`").cast(known[c]).alias(c) if c in known else F.col(f"`{c}`") for c in stored.columns])
 
 
 def write_json_documents(df: DataFrame, path: str) -> str:
