@@ -19,6 +19,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+PIECE = 1000      # characters of a long string that are looked at in one go
+BLOCK = 300       # matches whose places are worked out in one go
 # Bits per character that some window must reach, by the characters a string has:
 # (pattern, bits). The first class that matches counts; none means no secret. About
 # one in a hundred random keys of the window's length stays below the limit of its
@@ -37,7 +39,8 @@ ALLOWED = "|".join((
     r"(?<![A-Za-z0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])",
     r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{30}EXAMPLEKEY",
     r"(?i:example|placeholder|xxxx|0123456789)",
-    r"(?:/[A-Za-z]+){2,}/",
+    # possessive, so that a path of any length takes one pass and no recursion
+    r"/(?:[A-Za-z]++/){2,}+",
 ))
 
 
@@ -45,6 +48,7 @@ def matches(text: Column, pattern: str) -> Column:
     """All non-overlapping matches as array<struct<start, end, value>>.
 
     The lengths of the matches and of the text between them give the places.
+    Matches are added up in blocks, since every addition copies what it adds to.
     """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
@@ -57,7 +61,17 @@ def matches(text: Column, pattern: str) -> Column:
 
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
                        lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return (F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda s: s["out"]))
+
+    def add_block(whole: Column, state: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(whole, first, BLOCK), F.struct(state["at"].alias("at"), F.slice(state["out"], 1, 0).alias("out")), add)
+        return F.struct(block["at"].alias("at"), F.concat(state["out"], block["out"]).alias("out"))
+
+    def places(whole: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), start, lambda s, first: add_block(whole, s, first),
+                           lambda s: s["out"])
+
+    # the one-element array gives the pairs a name, so that they are made once
+    return (F.when(text.rlike(pattern), F.get(F.transform(F.array(pairs), places), F.lit(0)))
             .otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>")))
 
 
@@ -76,6 +90,19 @@ def _long_value(assignment: Column) -> Column:
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any window of a string.
 
+    A long string is cut into overlapping pieces that hold every window, because a
+    character is found by counting from the start.
+    """
+    step = PIECE - window + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.greatest(F.length(value) - window, F.lit(0)), F.lit(step)),
+                         lambda at: F.substring(value, at + 1, F.lit(PIECE)))
+    return F.when(F.length(value) <= PIECE, _piece_entropy(value, window)).otherwise(
+        F.array_max(F.transform(pieces, lambda piece: _piece_entropy(piece, window))))
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
+    """Highest Shannon entropy, in bits a character, of any window of a string.
+
     The entropy of a window is log2(window) - s / window, where s sums
     n * log2(n) over the counts n of its characters. A step to the right changes
     two counts only, so s follows from its last value. A string shorter than the
