@@ -174,10 +174,11 @@ def similar_links(sets: DataFrame) -> DataFrame:
     smallest id as head. For each prefix shingle, the group with the largest share
     of common shingles is the hub, and the members of all groups there are compared
     with it: a number of pairs that grows with the groups, not with their square.
-    What a hub joins needs no further comparing. Pairs left over, which share a
-    prefix shingle and lie in different components, are thinned out exactly: what
-    two sets have in common is at most the smaller of their overlaps with the hub
-    plus the smaller of what they hold outside it. Then they are compared as well.
+    What a hub joins needs no further comparing. Of the pairs left over, which share
+    a prefix shingle and lie in different components, only those are compared that
+    can be similar: what two sets have in common is at most the smaller of their
+    overlaps with the hub plus what they share outside it. For most pairs the first
+    part is too little, so they have to meet at a shingle that the hub lacks.
     """
     prefix = F.slice("shingles", 1, F.col("prefix"))
     keyed = sets.select("doc_id", "size", F.size("shingles").alias("common"), prefix.alias("head_shingles"),
@@ -198,27 +199,47 @@ def similar_links(sets: DataFrame) -> DataFrame:
     links = compared.where("linked").select("a", "b")
     labels = connected(links)
 
-    own = F.when(F.col("doc_id") == F.col("hub"), F.col("common")).otherwise(F.col("overlap"))
     labelled = (places.join(labels, places.doc_id == labels.node, "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (labelled.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("shingle"))
-    open_places = (labelled.join(mixed, "shingle").join(hubs, "shingle")
-                   .join(compared.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "overlap"),
-                         ["hub", "doc_id"], "left")
-                   .select("shingle", "doc_id", "size", "common", "component", own.alias("inside")))
-    open_places = _store(open_places, "open")
-    x, y = open_places.alias("x"), open_places.alias("y")
-    # Without an overlap with the hub, the common shingles are the bound.
-    most = """coalesce(least(x.inside, y.inside) + least(x.common - x.inside, y.common - y.inside),
-                       least(x.common, y.common))"""
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                   & F.expr(_near_in_size("x.size", "y.size"))
-                   & F.expr(f"100 * {most} >= {PERCENT} * (x.size + y.size - {most})"))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    inside = F.when(F.col("doc_id") == F.col("hub"), F.col("common")).otherwise(F.col("overlap"))
+    open_places = _store(labelled.join(mixed, "shingle").join(hubs, "shingle")
+                         .join(compared.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "overlap"),
+                               ["hub", "doc_id"], "left")
+                         .select("shingle", "hub", "doc_id", "size", "common", "component", inside.alias("inside")), "open")
+    rest = _within_hub(open_places).union(_outside_hub(open_places, sets)).distinct()
     return links.union(_verify(rest, sets).where("linked").select("a", "b"))
 
 
+def _across(left_size: str, right_size: str, most: str) -> str:
+    """Whether sets of two components that share at most ``most`` shingles may be similar."""
+    return (f"x.component < y.component AND {_near_in_size(left_size, right_size)}"
+            f" AND {100 + PERCENT} * ({most}) >= {PERCENT} * ({left_size} + {right_size})")
+
+
+def _within_hub(places: DataFrame) -> DataFrame:
+    """Open pairs that may be similar by what they share with their hub alone, or that no hub of their size tells apart."""
+    most = "coalesce(least(x.inside, y.inside), least(x.common, y.common))"
+    own = places.select("shingle", "doc_id", "size", "common", "component", "inside")
+    return (own.alias("x").join(own.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                & F.expr(_across("x.size", "y.size", most)))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+
+
+def _outside_hub(places: DataFrame, sets: DataFrame) -> DataFrame:
+    """Open pairs that are similar only if they share a shingle that their hub lacks: they meet at those shingles."""
+    apart = places.where("inside < common").select("hub", "doc_id", "size", "common", "component", "inside").distinct()
+    hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    own = (apart.join(sets.select("doc_id", "shingles"), "doc_id").join(hub_sets, "hub")
+           .withColumn("extra", F.explode(F.array_except("shingles", "hub_shingles"))).drop("shingles", "hub_shingles"))
+    own = _store(own, "outside")
+    most = "least(x.inside, y.inside) + least(x.common - x.inside, y.common - y.inside)"
+    return (own.alias("x").join(own.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.extra") == F.col("y.extra"))
+                                & F.expr(_across("x.size", "y.size", most)))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+
+
 def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles (its distinct runs of five words) and component_id.
 
