@@ -34,9 +34,9 @@ def _planes(items: np.ndarray) -> bytes:
     return np.ascontiguousarray(items.view(np.uint8).reshape(-1, items.itemsize).T).tobytes()
 
 
-def _items(planes: bytes) -> np.ndarray:
-    raw = np.frombuffer(planes, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(raw.T).view(np.uint64).ravel()
+def _items(planes: bytes, kind: type = np.uint64) -> np.ndarray:
+    raw = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(raw.T).view(kind).ravel()
 
 
 def pack(part: np.ndarray, items: np.ndarray, owner: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
@@ -62,6 +62,24 @@ def pack_each(items: list, ids: list, places: list, parts: int) -> pa.RecordBatc
     return pack(part_of(joined[order], parts), joined[order], order, np.concatenate(ids), np.concatenate(places))
 
 
+def pack_columns(part: np.ndarray, names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row a partition with the values of each column. ``part`` ascends."""
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    spans = [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([int(part[a]) for a, _ in spans], pa.int32()),
+         *(pa.array([_planes(c[a:b]) for a, b in spans], pa.binary()) for c in columns)], names=["part", *names])
+
+
+def unpack_columns(batches, kinds: dict[str, type]) -> list[np.ndarray]:
+    """Columns of all rows of a partition, each of its given kind."""
+    found = {name: [np.empty(0, kind)] for name, kind in kinds.items()}
+    for batch in batches:
+        for name, kind in kinds.items():
+            found[name] += [_items(value, kind) for value in batch[name].to_pylist()]
+    return [np.concatenate(values) for values in found.values()]
+
+
 def unpack(batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Items, owner ids and owner sizes of all rows of a partition."""
     items, ids, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellspark.llm import blocks
-from cellspark.llm.text import byte_hashes, text_buffer
+from cellspark.llm.text import byte_hashes, mix, text_buffer
 from cellspark.session import ship_package
 
 LENGTH = 100
@@ -26,6 +26,7 @@ SEED_BYTES = 32
 FLUSH_ITEMS = 1_000_000
 SORT_ROWS = 20_000
 _PLACE_BITS = np.uint64(26)
+_SENT = {"items": np.uint64, "around": np.uint64, "ids": np.int64, "places": np.int32}
 
 
 def anchors(data: np.ndarray, length: int = LENGTH, seed: int = SEED_BYTES) -> tuple[np.ndarray, ...]:
@@ -101,24 +102,49 @@ def repeated_starts(group: np.ndarray, age: np.ndarray, left: np.ndarray, right:
     return found
 
 
+def surroundings(data: np.ndarray, at: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Hash of all the text that each anchor stands for, and of the anchor's place in it.
+
+    That text is shorter than two strings, so its first and its last string cover it.
+    """
+    strings = byte_hashes(data, length)
+    return mix(mix(strings[begins] + (at - begins).astype(np.uint64)) + strings[ends - length]
+               + ((ends - begins).astype(np.uint64) << np.uint64(32)))
+
+
 def _context(data: np.ndarray, at: int, begin: int, end: int, length: int, seed: int) -> tuple[bytes, bytes]:
     """Bytes from an anchor on, and those before it from near to far, both filled up with zeros."""
     return (data[at:end].tobytes().ljust(length, b"\0"), data[begin:at][::-1].tobytes().ljust(length - seed, b"\0"))
 
 
-def _suffixes(rows: list[tuple]) -> pa.RecordBatch:
-    """Anchor rows for the sort, without those that an earlier one equals in all the text around.
+def meeting_anchors(items: np.ndarray, around: np.ndarray, ids: np.ndarray,
+                    places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of anchors whose text has to be compared, and rows of those that repeat an earlier one with all around.
 
-    All strings around such a row repeat. It goes on as a bare span, addressed by
-    its document, so a text of many documents doesn't fill up its anchors' groups.
+    Of equal anchors with equal surroundings only the earliest is compared, and
+    only if the anchor has other surroundings too.
     """
-    first = {}
-    for _, *context, name, place in rows:
-        key = tuple(context)
-        first[key] = min(first.get(key, (name, place)), (name, place))
-    out = [row if first[row[1:5]] == row[5:] else (row[5], None, None, *row[3:]) for row in rows]
+    order = np.lexsort((places, ids, around, items))
+    items, around, ids, places = items[order], around[order], ids[order], places[order]
+    new_item = np.append(True, items[1:] != items[:-1])[:len(items)]
+    new_text = new_item | np.append(True, around[1:] != around[:-1])[:len(items)]
+    first = np.flatnonzero(new_text)
+    earliest = first[np.cumsum(new_text) - 1]
+    later = (ids != ids[earliest]) | (places != places[earliest])  # a repeated row is no repeat of its text
+    texts = np.add.reduceat(new_text, np.flatnonzero(new_item)) if len(items) else np.empty(0, int)
+    compared = new_text & (texts[np.cumsum(new_item) - 1] > 1)
+    return order[compared], order[later]
+
+
+def _merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending spans with those that touch made one."""
+    new = np.append(True, begins[1:] > ends[:-1])[:len(begins)]
+    return begins[new], ends[np.append(new[1:], True)[:len(begins)]]
+
+
+def _suffixes(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 7, kinds)],
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, kinds)],
                                       names=["anchor", "after", "before", "reach", "room", "doc_id", "place"])
 
 
@@ -127,39 +153,49 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
     parts = blocks.partitions(docs.sparkSession)
 
     def send(batches):
-        items, ids, places = [], [], []
+        held, size = [], 0
+
+        def flush():
+            items, around, ids, places = (np.concatenate(column) for column in zip(*held))
+            order = np.argsort(items)
+            return blocks.pack_columns(blocks.part_of(items[order], parts), list(_SENT),
+                                       [column[order] for column in (items, around, ids, places)])
+
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
             for name, a, b in zip(batch["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                at, hashes, _, _ = anchors(data[a:b], length, seed)
-                items.append(hashes)
-                ids.append(np.full(len(at), name))
-                places.append(at)
-            if sum(map(len, items)) >= FLUSH_ITEMS:
-                yield blocks.pack_each(items, ids, places, parts)
-                items, ids, places = [], [], []
-        if sum(map(len, items)):
-            yield blocks.pack_each(items, ids, places, parts)
+                at, hashes, begins, ends = anchors(data[a:b], length, seed)
+                if len(at):
+                    held.append((hashes, surroundings(data[a:b], at, begins, ends, length), np.full(len(at), name, np.int64),
+                                 at.astype(np.int32)))
+                    size += len(at)
+            if size >= FLUSH_ITEMS:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
 
     def meet(batches):
-        items, ids, places = blocks.unpack(batches)
-        order = np.argsort(items)
-        items = items[order]
-        again = np.zeros(len(items), bool)
-        again[1:] = items[1:] == items[:-1]
-        again[:-1] |= again[1:]
-        own = order[again]
-        for a in range(0, len(own), 100_000):
-            rows = own[a:a + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(places[rows])], names=["doc_id", "place"])
+        items, around, ids, places = blocks.unpack_columns(batches, _SENT)
+        compared, later = meeting_anchors(items, around, ids, places)
+        for rows, known in ((compared, False), (later, True)):
+            for a in range(0, len(rows), 100_000):
+                own = rows[a:a + 100_000]
+                # A place that repeats with all around is told apart by its sign.
+                yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(~places[own] if known else places[own])],
+                                                 names=["doc_id", "place"])
 
     def cut(batches):
         rows = []
         for batch in batches:
             data, offsets = text_buffer(batch["text"])
-            for name, marks, a, b in zip(batch["doc_id"].to_pylist(), batch["marks"].to_pylist(), offsets[:-1], offsets[1:]):
+            for name, marks, a, b in zip(batch["doc_id"].to_pylist(), batch["marks"], offsets[:-1], offsets[1:]):
+                marks = marks.values.to_numpy()
                 places, hashes, begins, ends = anchors(data[a:b], length, seed)
-                own = np.flatnonzero(np.isin(places, marks))
+                later = np.isin(places, ~marks[marks < 0])
+                for begin, end in zip(*(x.tolist() for x in _merged(begins[later], ends[later]))):
+                    rows.append((name, None, None, 0, end - begin, name, begin))
+                own = np.flatnonzero(np.isin(places, marks[marks >= 0]))
                 for anchor, at, begin, end in zip(hashes[own].view(np.int64).tolist(), places[own].tolist(),
                                                   begins[own].tolist(), ends[own].tolist()):
                     rows.append((anchor, *_context(data[a:b], at, begin, end, length, seed), at - begin, end - at, name, at))
@@ -189,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
         if held is not None and len(held):
             yield from _spans(held, length)
 
-    sent = blocks.exchange(docs.mapInArrow(send, blocks.SCHEMA))
+    sent = blocks.exchange(docs.mapInArrow(send, "part int, " + ", ".join(f"{name} binary" for name in _SENT)))
     # A document has at most one anchor for each of its bytes.
     marks = (sent.mapInArrow(meet, "doc_id long, place int").groupBy("doc_id")
              .agg(F.collect_list("place").alias("marks")))
@@ -251,9 +287,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 list(zip(*out)) or [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # Both joins of the texts read the same table, so Spark shuffles them once.
+    # Both joins of the texts read the same table, so Spark shuffles them once. In a union it keeps the names
+    # that the first table gives its columns, which would make the texts of a join there differ from the other's.
     known = docs.where("doc_id IS NOT NULL")
     found = known.join(repeated_spans(known, length), "doc_id", "left").select("doc_id", "text", "spans")
     nameless = docs.where("doc_id IS NULL").withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
-    return found.unionByName(nameless).mapInArrow(
+    return nameless.unionByName(found).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
