@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 from unicodedata import is_normalized
 
 import numpy as np
@@ -10,6 +12,7 @@ import regex
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CACHE_ENTRIES = 700_000
+IDLE_SECONDS = 3
 
 # Controls that Python counts as white space and the tokenizer does not, and the
 # capital whose lower case depends on its place in a word.
@@ -39,6 +42,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.ids = {"": b""}
+        self.last_used = time.monotonic()
 
     def _encode(self, text: str) -> bytes:
         if text.isalpha() and text.islower() and is_normalized("NFC", text):
@@ -65,6 +69,7 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers; none for a null or empty text."""
+        self.last_used = time.monotonic()
         if not text:
             return np.empty(0, np.uint32)
         if _SPECIAL.search(text):
@@ -76,9 +81,22 @@ class WordEncoder:
         return np.frombuffer(b"".join(parts), np.uint32)
 
 
+def _release_when_idle(path: str) -> None:
+    while time.monotonic() - _encoders[path].last_used < IDLE_SECONDS:
+        time.sleep(IDLE_SECONDS / 4)
+    del _encoders[path]
+
+
 def encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer file and Python process, so that its cache lasts over tasks."""
-    if path not in _encoders:
+    """One encoder for each tokenizer file and Python process, so that its cache lasts over tasks.
+
+    Spark goes on using the process for other jobs, so the encoder is let go
+    once no text has come for ``IDLE_SECONDS``.
+    """
+    known = _encoders.get(path)
+    if known is None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+        known = _encoders[path] = WordEncoder(path)
+        threading.Thread(target=_release_when_idle, args=(path,), daemon=True).start()
+    known.last_used = time.monotonic()
+    return known
