@@ -157,8 +157,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED_BYTES
 
         def flush():
             items, around, ids, places = (np.concatenate(column) for column in zip(*held))
-            order = np.argsort(items)
-            return blocks.pack_columns(blocks.part_of(items[order], parts), list(_SENT),
+            part = blocks.part_of(mix(items), parts)  # anchors are the smallest hashes around: spread them anew
+            order = np.lexsort((items, part))
+            return blocks.pack_columns(part[order], list(_SENT),
                                        [column[order] for column in (items, around, ids, places)])
 
         for batch in batches:
