@@ -30,7 +30,6 @@ MIN_SHARE = 0.7
 # Log-likelihood by which a stem must beat the overall share of toxic texts;
 # among a million stems, chance alone hardly gets there.
 MIN_EVIDENCE = 15.0
-REACH = 12
 
 # Words of the closed classes, in English, German, French and Spanish.
 TARGETS = ("you your yours yourself he him she her they them du dich dir ihr euch tu te toi vous "
@@ -111,24 +110,22 @@ class Grammar:
         return next((self.stems[word[:n]] for n in self.lengths if word[:n] in self.stems), 0.0)
 
     def clauses(self, words: Words) -> list[list[tuple[str, str, float]]]:
-        """(text, pattern, insult weight) of the matched clauses of each text."""
+        """(text, pattern, insult weight) of the matched clauses of each text, however long they are."""
         found = [[] for _ in range(len(words.bounds) - 1)]
         long = np.flatnonzero(words.ends - words.starts >= 3)
         likely = long[self.heads[_head(words.data, words.starts[long])]]
         texts = np.searchsorted(words.bounds, likely, "right") - 1
-        starts, ends, done = words.starts, words.ends, -1
-        for at, text in zip(likely.tolist(), texts.tolist()):
+        starts, ends, done = words.starts, words.ends, 0
+        marks = np.flatnonzero(_CLAUSE_END[words.data])
+        edges, clause = np.concatenate([[-1], marks, [len(words.data)]]), np.searchsorted(marks, starts[likely])
+        firsts = np.maximum(words.bounds[texts], np.searchsorted(starts, edges[clause]))
+        stops = np.minimum(words.bounds[texts + 1], np.searchsorted(starts, edges[clause + 1]))
+        for at, text, first, stop in zip(likely.tolist(), texts.tolist(), firsts.tolist(), stops.tolist()):
             word = words.data[starts[at]:ends[at]].tobytes()
-            if at <= done or not self.insult(word) and self.classes.get(word) != "threat":
+            if at < done or not self.insult(word) and self.classes.get(word) != "threat":
                 continue
-            low, high = int(words.bounds[text]), int(words.bounds[text + 1])
-            first = last = at
-            while first > max(low, at - REACH) and not _CLAUSE_END[words.data[ends[first - 1]:starts[first]]].any():
-                first -= 1
-            while last + 1 < min(high, at + REACH) and not _CLAUSE_END[words.data[ends[last]:starts[last + 1]]].any():
-                last += 1
-            done = last
-            own = [words.data[a:b].tobytes() for a, b in zip(starts[first:last + 1], ends[first:last + 1])]
+            done = stop
+            own = [words.data[a:b].tobytes() for a, b in zip(starts[first:stop], ends[first:stop])]
             weights = [self.insult(w) for w in own]
             form = pattern(["insult" if x else self.classes.get(w, "other") for w, x in zip(own, weights)])
             if form:
