@@ -116,6 +116,14 @@ def test_trees_are_the_same_when_rows_stay_spread_out(spark, toy, monkeypatch):
     assert grow() == in_tasks and len(in_tasks) > 20
 
 
+def test_each_model_has_a_task_of_its_own(spark, toy, monkeypatch):
+    spec = rg.RegressorSpec("boosted", 2, max_depth=2)
+    fit, served = boosting._in_one_task, []
+    monkeypatch.setattr(boosting, "_in_one_task", lambda *args: served.append(args[2]) or fit(*args))
+    rg.cross_validate(spark, toy, FEATURES, "SOH", spec)
+    assert sorted(served) == [1, 2, 3, 4, 5]
+
+
 def test_best_split_equals_trying_all(spark):
     draw = np.random.default_rng(3)
     for _ in range(50):
