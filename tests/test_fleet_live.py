@@ -88,3 +88,15 @@ def test_live_rolling_matches_brute_force(spark, odd_dir):
     for c in want.columns:
         np.testing.assert_allclose(got[c].to_numpy(float), want[c].to_numpy(float), rtol=1e-7, atol=1e-9,
                                    err_msg=c)
+
+
+def test_rolling_values_do_not_depend_on_batches(spark, odd_dir):
+    whole = lj.live_rolling(spark, odd_dir).toPandas().sort_values("reading_id", ignore_index=True)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    size = spark.conf.get(key)
+    spark.conf.set(key, "7")  # fewer rows than a buffer has
+    try:
+        cut = lj.live_rolling(spark, odd_dir).toPandas().sort_values("reading_id", ignore_index=True)
+    finally:
+        spark.conf.set(key, size)
+    pd.testing.assert_frame_equal(cut, whole)
