@@ -3,7 +3,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cellspark.operators import live
 from cellspark.plans import fleet_jobs as fj
 from cellspark.plans import fleet_sql as fq
 from cellspark.plans import live_jobs as lj
@@ -90,13 +92,20 @@ def test_live_rolling_matches_brute_force(spark, odd_dir):
                                    err_msg=c)
 
 
-def test_rolling_values_do_not_depend_on_batches(spark, odd_dir):
-    whole = lj.live_rolling(spark, odd_dir).toPandas().sort_values("reading_id", ignore_index=True)
+def test_rolling_values_do_not_depend_on_batches(spark):
+    # made-up readings of two batteries, with gaps at the start, between and over more than a buffer
+    draw = np.random.default_rng(1)
+    rows = [(i, i % 2, i * 4000, *(None if draw.random() < 0.2 or 40 < i < 90 and c == 2 else float(draw.normal(3, 1)) for c in range(4)))
+            for i in range(120)]
+    columns = ["reading_id", "battery_id", "second", "terminal_voltage", "terminal_current", "temperature", "charge_voltage"]
+    readings = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if i < 3 else 'double'}" for i, c in enumerate(columns)))
+    readings = readings.withColumn("event_time", F.timestamp_seconds("second"))
+    want = _brute_rolling(readings.toPandas()).set_index("reading_id").sort_index()
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     size = spark.conf.get(key)
     spark.conf.set(key, "7")  # fewer rows than a buffer has
     try:
-        cut = lj.live_rolling(spark, odd_dir).toPandas().sort_values("reading_id", ignore_index=True)
+        got = live.live_rolling(readings).toPandas().set_index("reading_id").sort_index()
     finally:
         spark.conf.set(key, size)
-    pd.testing.assert_frame_equal(cut, whole)
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
