@@ -2,6 +2,7 @@ import pytest
 
 from cellspark.plans import cycle_jobs as cj
 from cellspark.plans import cycle_sql as q
+from cellspark.sources import telemetry as tel
 from oracle import assert_matches
 
 CASES = [
@@ -54,3 +55,15 @@ def test_cycle_windows_split_into_small_blocks_match(spark, odd_dir, monkeypatch
                    ["battery_id", "cycle"], rtol=1e-7, atol=1e-9)
     assert_matches(cj.cycle_health(spark, odd_dir), q.CYCLE_HEALTH_SQL, odd_dir,
                    ["battery_id", "cycle"], rtol=1e-7, atol=1e-9)
+
+
+def test_tasks_keep_their_share_of_samples_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tel, "TASK_BYTES", 4000)
+    tasks = []
+    for rows in (1_000, 20_000):
+        folder = tmp_path / str(rows)
+        spark.range(rows).selectExpr("id % 50 AS battery_id", "id AS seq", "CAST(id % 700 AS int) AS cycle", "CAST(id AS double) AS time",
+                                     "rand(1) AS charge_current").write.parquet(str(folder / "measurements.parquet"))
+        tasks.append(cj.charge_throughput(spark, str(folder)).rdd.getNumPartitions())
+        assert cj.charge_throughput(spark, str(folder)).count() == rows
+    assert tasks[1] > 2 * tasks[0]
