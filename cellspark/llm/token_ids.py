@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import threading
 import time
+from array import array
 from unicodedata import is_normalized
 
 import numpy as np
@@ -16,11 +17,23 @@ IDLE_SECONDS = 3
 
 # Controls that Python counts as white space and the tokenizer does not, and the
 # capital whose lower case depends on its place in a word.
-_SPECIAL = regex.compile("[\x1c-\x1fΣ]|<\\|")
+_SPECIAL = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words beyond ASCII that fall into letter runs, digits and symbol runs in the same way.
+_PLAIN = regex.compile(r"[\p{L}\x21-\x7e]+")
 _encoders: dict = {}
 
 
+def _byte_symbols() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_SYMBOLS = _byte_symbols()
+
+
 def default_tokenizer_path() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -37,18 +50,18 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.as_symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.tokenize = self.tokenizer.model.tokenize
         self.ids = {"": b""}
         self.last_used = time.monotonic()
 
     def _encode(self, text: str) -> bytes:
         if text.isalpha() and text.islower() and is_normalized("NFC", text):
-            symbols = text if text.isascii() else self.as_symbols(text)[0][0]
-            return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], np.uint32).tobytes()
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+            symbols = text if text.isascii() else text.encode().decode("latin-1").translate(_SYMBOLS)
+            return array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _keep(self, key: str, ids: bytes) -> bytes:
         if len(self.ids) < CACHE_ENTRIES:
@@ -56,10 +69,12 @@ class WordEncoder:
         return ids
 
     def _word(self, word: str) -> bytes:
-        if not word.isascii():
-            pieces = [word] if not word.isalpha() else [word.lower()]
-        else:
+        if word.isalpha() and word.islower():
+            return self._keep(word, self._encode(word))
+        if word.isascii() or _PLAIN.fullmatch(word) and is_normalized("NFC", word):
             pieces = _PIECES.findall(word.lower())
+        else:
+            pieces = [word] if not word.isalpha() else [word.lower()]
         parts = []
         for piece in pieces:
             ids = self.ids.get(piece)
@@ -72,7 +87,7 @@ class WordEncoder:
         self.last_used = time.monotonic()
         if not text:
             return np.empty(0, np.uint32)
-        if _SPECIAL.search(text):
+        if any(mark in text for mark in _SPECIAL):
             return np.frombuffer(self._encode(text), np.uint32)
         words = text.replace("\n", " ").split(" ")
         parts = list(map(self.ids.get, words))
