@@ -72,8 +72,9 @@ def box_summary(spark, data_dir, column: str = "terminal_current"):
 
 
 def temperature_by_soh_band(spark, data_dir):
+    # The quantile sketches of all tasks meet in one, so the two columns are read by few tasks.
     s = samples(spark, data_dir).select("SOH", "temperature").checkpoint(eager=True)
-    return pf.temperature_by_soh_band(s)
+    return pf.temperature_by_soh_band(s.coalesce(spark.sparkContext.defaultParallelism))
 
 
 def quality_report(spark: SparkSession, table: DataFrame, out_dir: str) -> DataFrame:
