@@ -116,6 +116,22 @@ def test_trees_are_the_same_when_rows_stay_spread_out(spark, toy, monkeypatch):
     assert grow() == in_tasks and len(in_tasks) > 20
 
 
+def test_each_level_of_spread_out_trees_is_one_job(spark, toy, monkeypatch):
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 0)
+    folded, context = rg.contiguous_folds(toy.na.fill(0.0)).localCheckpoint(), spark.sparkContext
+
+    def jobs(trees):
+        spec = rg.RegressorSpec("boosted", trees, step_size=0.1, max_depth=3)
+        context.setJobGroup(f"{trees} trees", "")
+        boosting.grow_models(folded, FEATURES, "SOH", rg.fold_roles(spec), spec, F.xxhash64("battery_id", "cycle"))
+        return len(context.statusTracker().getJobIdsForGroup(f"{trees} trees"))
+
+    try:
+        assert jobs(9) - jobs(4) <= 5 * 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_each_model_has_a_task_of_its_own(spark, toy, monkeypatch):
     spec = rg.RegressorSpec("boosted", 2, max_depth=2)
     fit, served = boosting._in_one_task, []
