@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from cellspark.operators import cleaning
@@ -59,3 +61,14 @@ def test_strict_validation_raises_on_grouped_nulls(spark):
     with pytest.raises(cleaning.ValidationError):
         cleaning.validate_cycle_table(spark, df, strict=True)
     assert cleaning.validate_cycle_table(spark, df).count() == 1
+
+
+def test_only_columns_with_gaps_are_looked_through_and_once_each(spark, capsys):
+    rows = [(1, c, 3.0 + c, None if c == 2 else float(c), None if c == 1 else 0.1 * c) for c in range(1, 5)]
+    table = spark.createDataFrame(rows, "battery_id long, cycle int, voltage_mean double, voltage_std double, SOH_ma double")
+    filled = cleaning.fill_cycle_gaps(table)
+    filled.explain()
+    found = re.findall(r"last\((\w+)#\d+, true\) windowspecdefinition", capsys.readouterr().out)
+    assert found.count("voltage_std") == found.count("SOH_ma") == 2 and "voltage_mean" not in found
+    assert [tuple(r) for r in filled.orderBy("cycle").collect()] == [
+        (1, 1, 4.0, 1.0, 0.2), (1, 2, 5.0, 2.0, 0.2), (1, 3, 6.0, 3.0, pytest.approx(0.3)), (1, 4, 7.0, 4.0, 0.4)]

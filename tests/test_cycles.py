@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from cellspark.operators import cycles
 from cellspark.plans import cycle_jobs as cj
 from cellspark.plans import cycle_sql as q
 from cellspark.sources import telemetry as tel
@@ -67,3 +70,9 @@ def test_tasks_keep_their_share_of_samples_as_the_table_grows(spark, tmp_path, m
         tasks.append(cj.charge_throughput(spark, str(folder)).rdd.getNumPartitions())
         assert cj.charge_throughput(spark, str(folder)).count() == rows
     assert tasks[1] > 2 * tasks[0]
+
+
+def test_neighbouring_samples_are_looked_up_once(spark, odd_dir, capsys):
+    cycles.cycle_aggregates(cj.samples(spark, odd_dir)).explain()
+    found = re.findall(r"(?:lag|lead)\([^()]*\) windowspecdefinition", capsys.readouterr().out)
+    assert found and len(found) == len(set(found))
