@@ -72,7 +72,10 @@ def test_tasks_keep_their_share_of_samples_as_the_table_grows(spark, tmp_path, m
     assert tasks[1] > 2 * tasks[0]
 
 
-def test_neighbouring_samples_are_looked_up_once(spark, odd_dir, capsys):
-    cycles.cycle_aggregates(cj.samples(spark, odd_dir)).explain()
+def test_neighbouring_samples_are_looked_up_once(spark, capsys):
+    measures = ["time", "terminal_voltage", "terminal_current", "temperature", "charge_current", "capacity", "SOH"]
+    samples = spark.createDataFrame([(1, 1, i, *[float(i + j) for j in range(7)]) for i in range(3)],
+                                    "battery_id long, cycle int, seq long, " + ", ".join(f"{m} double" for m in measures))
+    cycles.cycle_aggregates(samples).explain()
     found = re.findall(r"(?:lag|lead)\([^()]*\) windowspecdefinition", capsys.readouterr().out)
     assert found and len(found) == len(set(found))
